@@ -115,3 +115,24 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
 def literal_rows(spark, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small fixed table (rules, anchors, periods) written out in code."""
     return spark.createDataFrame(list(rows), schema)
+
+
+def with_whole(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
+    """Per-group aggregates beside the same aggregates over every row.
+
+    One grouping-sets aggregate computes both the groups and the grand total,
+    so a share whose whole is a distinct count (referrers) is exact; the
+    total is then spread over the group rows with a window over the small
+    aggregated result.  Group rows keep their own NULL key; the result has
+    columns ``<name>`` and ``whole_<name>`` for each aggregate.
+    """
+    keys = list(keys)
+    g = df.groupingSets([keys, []], *keys).agg(
+        *[c.alias(n) for n, c in aggs.items()], F.grouping_id().alias("_gid"))
+    from pyspark.sql import Window
+    everything = Window.partitionBy()
+    out = g
+    for n in aggs:
+        out = out.withColumn(f"whole_{n}",
+                             F.max(F.when(F.col("_gid") != 0, F.col(n))).over(everything))
+    return out.where(F.col("_gid") == 0).drop("_gid")

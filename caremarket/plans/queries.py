@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caremarket.functions.states import state_crosswalk as _state_crosswalk
 from caremarket.operators import dashboard as db
 from caremarket.operators import dimensions as dims
-from caremarket.operators import marts
+from caremarket.operators import copd, marts, sleep
 from caremarket.plans.context import Warehouse
 from caremarket.sources import staging
 from caremarket.sources.registry import REGISTRY_COLUMNS
@@ -199,3 +199,240 @@ def portfolio_cards(spark: SparkSession, base: str) -> DataFrame:
     w = _w(spark, base)
     return db.portfolio_cards(marts.executive_kpis(w.fact), marts.opportunity_score(w.fact),
                               w.raw["provenance_log"])
+
+
+# ------------------------------------------------------------ COPD study
+
+def _em_share(w: Warehouse) -> float:
+    return float(w.setting("COPD", "em_share_pct", 0.08))
+
+
+def _cap(w: Warehouse) -> int:
+    return int(w.setting("COPD", "dme_cap_months", 36))
+
+
+STATE_MARKET_COLUMNS = ["state", "services", "benes", "providers", "allowed", "submitted",
+                        "weighted_rate", "markup", "office_pct", "rank"]
+
+
+def service_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return copd.service_kpis(_w(spark, base).geo_national)
+
+
+def patient_reach(spark: SparkSession, base: str) -> DataFrame:
+    return copd.patient_reach(_w(spark, base).geo_national)
+
+
+def code_economics(spark: SparkSession, base: str) -> DataFrame:
+    return copd.code_economics(_w(spark, base).geo_national)
+
+
+def setting_rates(spark: SparkSession, base: str) -> DataFrame:
+    return copd.setting_rates(_w(spark, base).geo_national)
+
+
+def setting_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return copd.setting_distribution(_w(spark, base).geo_national)
+
+
+def pricing_inefficiency(spark: SparkSession, base: str) -> DataFrame:
+    return copd.pricing_inefficiency(_w(spark, base).geo_national)
+
+
+LUNG_TEST_ROLES = {"94010": "Screening spirometry", "94060": "Bronchodilator response",
+                   "94726": "Lung volumes (plethysmography)", "94729": "Diffusing capacity"}
+
+
+def clinical_density(spark: SparkSession, base: str) -> DataFrame:
+    return copd.clinical_density(_w(spark, base).geo_national, LUNG_TEST_ROLES)
+
+
+def state_market(spark: SparkSession, base: str) -> DataFrame:
+    return copd.state_market(_w(spark, base).geo_state).select(*STATE_MARKET_COLUMNS)
+
+
+def top_state_share(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    tests = copd.state_market(w.geo_state).select("state", "allowed")
+    oxygen = (w.dme.where(F.col("code").isin(copd.OXYGEN)).groupBy("state")
+              .agg(copd.dsum("months", "avg_allowed").alias("allowed")))
+    return copd.top_k_share(tests, 10, "Tests").unionByName(copd.top_k_share(oxygen, 5, "Oxygen"))
+
+
+def provider_access_gap(spark: SparkSession, base: str) -> DataFrame:
+    return copd.provider_access_gap(copd.state_market(_w(spark, base).geo_state))
+
+
+def market_readiness(spark: SparkSession, base: str, min_services: float = 1000) -> DataFrame:
+    return copd.market_readiness(copd.state_market(_w(spark, base).geo_state), min_services)
+
+
+def visit_complexity(spark: SparkSession, base: str, floor: float = 1_000_000) -> DataFrame:
+    return copd.visit_complexity(_w(spark, base).geo_state, floor)
+
+
+def attributed_visits(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.attributed_visits(w.geo_national, _em_share(w))
+
+
+def screening_market_size(spark: SparkSession, base: str) -> DataFrame:
+    return copd.screening_market_size(_w(spark, base).geo_national)
+
+
+def pricing_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    return copd.pricing_benchmark(spark, _w(spark, base).geo_national)
+
+
+def subscription_projection(spark: SparkSession, base: str) -> DataFrame:
+    return copd.subscription_projection(_w(spark, base).geo_national)
+
+
+def dme_kpis(spark: SparkSession, base: str) -> DataFrame:
+    return copd.dme_kpis(_w(spark, base).dme)
+
+
+def dme_code_economics(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.dme_code_economics(w.dme, _cap(w))
+
+
+def rental_lifecycle(spark: SparkSession, base: str) -> DataFrame:
+    return copd.rental_lifecycle(_w(spark, base).dme)
+
+
+def rental_amortization(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.rental_amortization(w.dme, cap=_cap(w))
+
+
+def dme_state_market(spark: SparkSession, base: str) -> DataFrame:
+    return copd.dme_state_market(_w(spark, base).dme)
+
+
+def urban_rural_split(spark: SparkSession, base: str) -> DataFrame:
+    return copd.urban_rural_split(_w(spark, base).dme)
+
+
+def rural_burden(spark: SparkSession, base: str) -> DataFrame:
+    return copd.rural_burden(_w(spark, base).dme)
+
+
+OXYGEN_CHANNELS = {"Pulmonary Disease": "Pulmonology practice",
+                   "Internal Medicine": "Primary care", "Family Practice": "Primary care",
+                   "Nurse Practitioner": "Advanced practice",
+                   "Physician Assistant": "Advanced practice"}
+
+
+def referral_channels(spark: SparkSession, base: str) -> DataFrame:
+    return copd.referral_channels(_w(spark, base).dme, OXYGEN_CHANNELS)
+
+
+def core_specialty_share(spark: SparkSession, base: str) -> DataFrame:
+    return copd.core_specialty_share(_w(spark, base).dme)
+
+
+def technology_transition(spark: SparkSession, base: str) -> DataFrame:
+    return copd.technology_transition(_w(spark, base).dme)
+
+
+def provider_segments(spark: SparkSession, base: str) -> DataFrame:
+    return copd.provider_segments(_w(spark, base).dme)
+
+
+def _layers(w: Warehouse) -> DataFrame:
+    return copd.market_layers(w.geo_national, w.dme, _em_share(w))
+
+
+def market_stack(spark: SparkSession, base: str) -> DataFrame:
+    return copd.market_stack(_layers(_w(spark, base)))
+
+
+def market_total(spark: SparkSession, base: str) -> DataFrame:
+    return copd.market_total(_layers(_w(spark, base)))
+
+
+def friction_severity(spark: SparkSession, base: str) -> DataFrame:
+    return copd.friction_severity(_layers(_w(spark, base)))
+
+
+def diagnosis_funnel(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.diagnosis_funnel(w.geo_national, _em_share(w))
+
+
+def patient_ltv(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.patient_ltv(w.geo_national, w.dme)
+
+
+def cohort_projection(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.cohort_projection(w.geo_national, w.dme)
+
+
+def composite_state_tier(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.composite_state_tier(copd.state_market(w.geo_state),
+                                     copd.visit_complexity(w.geo_state),
+                                     copd.dme_state_market(w.dme))
+
+
+def copd_findings(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return copd.copd_findings(copd.market_total(_layers(w)),
+                              copd.diagnosis_funnel(w.geo_national, _em_share(w)),
+                              copd.dme_kpis(w.dme), copd.patient_ltv(w.geo_national, w.dme),
+                              copd.urban_rural_split(w.dme), copd.core_specialty_share(w.dme))
+
+
+# ----------------------------------------------------------- sleep study
+
+def diagnostic_topline(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.diagnostic_topline(_w(spark, base).geo_national)
+
+
+def diagnostic_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.diagnostic_breakdown(_w(spark, base).geo_national)
+
+
+def lab_home_split(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.lab_home_split(_w(spark, base).geo_national)
+
+
+def code_density(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.code_density(_w(spark, base).geo_national)
+
+
+def diagnostic_states(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.diagnostic_states(_w(spark, base).geo_state)
+
+
+def device_billing(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.device_billing(_w(spark, base).dme)
+
+
+def device_friction(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.device_friction(sleep.device_billing(_w(spark, base).dme))
+
+
+def device_rental_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.device_rental_summary(_w(spark, base).dme)
+
+
+def combined_market(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sleep.combined_market(w.geo_national, w.dme)
+
+
+def referring_specialties(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.referring_specialties(_w(spark, base).dme)
+
+
+def geographic_access(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.geographic_access(_w(spark, base).dme)
+
+
+def sleep_evidence_summary(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sleep.evidence_summary(w.geo_national, w.dme)
