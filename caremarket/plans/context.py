@@ -68,7 +68,21 @@ class Warehouse:
     def clusters(self) -> DataFrame:
         return dims.diagnosis_clusters(self.raw["icd10_codes"])
 
+    @cached_property
+    def master(self) -> DataFrame:
+        return dims.code_master(self.raw["hcpcs_codes"])
+
     # facts
+    @cached_property
+    def spec_fact(self) -> DataFrame:
+        from caremarket.operators.specialty import specialty_fact
+        return specialty_fact(self.geo)
+
+    @cached_property
+    def dynamics(self) -> DataFrame:
+        from caremarket.operators.specialty import market_dynamics
+        return market_dynamics(self.spec_fact, self.geo)
+
     @cached_property
     def fact(self) -> DataFrame:
         return unified_fact(self.geo, self.dme, self.hospital, self.registry)

@@ -15,6 +15,7 @@ from caremarket.functions.states import state_crosswalk as _state_crosswalk
 from caremarket.operators import dashboard as db
 from caremarket.operators import dimensions as dims
 from caremarket.operators import copd, marts, sleep
+from caremarket.operators import specialty as sp
 from caremarket.plans.context import Warehouse
 from caremarket.sources import staging
 from caremarket.sources.registry import REGISTRY_COLUMNS
@@ -436,3 +437,121 @@ def geographic_access(spark: SparkSession, base: str) -> DataFrame:
 def sleep_evidence_summary(spark: SparkSession, base: str) -> DataFrame:
     w = _w(spark, base)
     return sleep.evidence_summary(w.geo_national, w.dme)
+
+
+# ------------------------------------------------------ specialty analytics
+
+def specialty_fact(spark: SparkSession, base: str) -> DataFrame:
+    return _w(spark, base).spec_fact
+
+
+def market_dynamics(spark: SparkSession, base: str) -> DataFrame:
+    return _w(spark, base).dynamics
+
+
+def specialty_activity(spark: SparkSession, base: str) -> DataFrame:
+    return sp.specialty_activity(_w(spark, base).spec_fact)
+
+
+def economic_intensity(spark: SparkSession, base: str) -> DataFrame:
+    return sp.economic_intensity(sp.specialty_activity(_w(spark, base).spec_fact))
+
+
+def specialty_top_procedures(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.specialty_top_procedures(w.spec_fact, w.signals)
+
+
+def market_concentration(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.market_concentration(w.dynamics, w.signals)
+
+
+def chronic_density(spark: SparkSession, base: str) -> DataFrame:
+    return sp.chronic_density(_w(spark, base).dynamics)
+
+
+def monitoring_intensity(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.monitoring_intensity(w.spec_fact, w.signals)
+
+
+def site_of_care_split(spark: SparkSession, base: str) -> DataFrame:
+    return sp.site_of_care_split(_w(spark, base).spec_fact)
+
+
+def geographic_opportunity(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.geographic_opportunity(w.spec_fact, w.geography)
+
+
+def drug_intensity(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.drug_intensity(w.spec_fact, w.signals)
+
+
+def drug_pareto(spark: SparkSession, base: str, k: int = 15, base_on: str = "all",
+                ties: bool = False) -> DataFrame:
+    w = _w(spark, base)
+    return sp.drug_pareto(sp.drug_intensity(w.spec_fact, w.signals), k, base_on, ties)
+
+
+def drug_pareto_series(spark: SparkSession, base: str) -> DataFrame:
+    return drug_pareto(spark, base, base_on="top")
+
+
+def drug_pareto_table(spark: SparkSession, base: str) -> DataFrame:
+    return drug_pareto(spark, base, ties=True)
+
+
+def refill_velocity(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.refill_velocity(w.geo, w.master)
+
+
+def anesthesia_economics(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    f = dims.anesthesia_by_state(w.raw["anes_factors"], w.raw["gpci_localities"])
+    return sp.anesthesia_economics(w.geo, f)
+
+
+def icd_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return sp.icd_coverage(_w(spark, base).clusters)
+
+
+def evidence_hub(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.evidence_hub(spark, w.spec_fact, w.signals, w.clusters)
+
+
+def condition_deep_dive(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.condition_deep_dive(spark, w.spec_fact, w.signals, w.clusters, w.dynamics)
+
+
+def cluster_score(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.cluster_score(spark, w.spec_fact, w.signals, w.clusters, w.dynamics)
+
+
+def opportunity_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return sp.opportunity_matrix(cluster_score(spark, base))
+
+
+def gatekeepers(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.gatekeepers(spark, w.dynamics, w.signals, w.clusters)
+
+
+def monitoring_proxy(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.monitoring_proxy(w.spec_fact, w.signals, w.clusters)
+
+
+def interaction_model_fit(spark: SparkSession, base: str) -> DataFrame:
+    return sp.interaction_model_fit(monitoring_proxy(spark, base))
+
+
+def disease_procedure_bridge(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return sp.disease_procedure_bridge(spark, w.spec_fact, w.signals, w.clusters)
