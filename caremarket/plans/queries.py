@@ -15,7 +15,8 @@ from caremarket.functions.states import state_crosswalk as _state_crosswalk
 from caremarket.operators import dashboard as db
 from caremarket.operators import dimensions as dims
 from caremarket.operators import copd, marts, sleep
-from caremarket.operators import specialty as sp
+from caremarket.operators import quality, specialty as sp
+from caremarket.operators import reports as rp
 from caremarket.plans.context import Warehouse
 from caremarket.sources import staging
 from caremarket.sources.registry import REGISTRY_COLUMNS
@@ -555,3 +556,98 @@ def interaction_model_fit(spark: SparkSession, base: str) -> DataFrame:
 def disease_procedure_bridge(spark: SparkSession, base: str) -> DataFrame:
     w = _w(spark, base)
     return sp.disease_procedure_bridge(spark, w.spec_fact, w.signals, w.clusters)
+
+
+# ------------------------------------------------------------- reports
+
+def intensity_leaderboard(spark: SparkSession, base: str, k: int = 12) -> DataFrame:
+    w = _w(spark, base)
+    return rp.intensity_leaderboard(sp.economic_intensity(sp.specialty_activity(w.spec_fact)), k)
+
+
+def state_spend_ranking(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    w = _w(spark, base)
+    return rp.state_spend_ranking(sp.geographic_opportunity(w.spec_fact, w.geography), k)
+
+
+def specialty_narratives(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans.jobs import narratives
+    w = _w(spark, base)
+    return narratives(spark, w.spec_fact, w.signals, w.clusters, w.dynamics, w.geography, w.geo,
+                      w.raw["hcpcs_codes"])
+
+
+# ------------------------------------------------------ quality and catalog
+
+def validate_contacts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.validate_contacts(_w(spark, base).raw["contacts"])
+
+
+def profile_table(spark: SparkSession, base: str, table: str = "geo_services") -> DataFrame:
+    return quality.profile_table(_w(spark, base).raw[table])
+
+
+def relationship_audit(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    names = {t for e in quality.EDGES for t in (e[1], e[3])}
+    return quality.relationship_audit({n: w.raw[n] for n in names})
+
+
+def record_provenance(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.sources.provenance import record_provenance as rec
+    return rec(_w(spark, base).raw["provenance_log"])
+
+
+def query_preview(spark: SparkSession, base: str,
+                  query: str = "SELECT * FROM condition_national_summary ORDER BY allowed DESC",
+                  limit: int = 3) -> DataFrame:
+    w = _w(spark, base)
+    marts.condition_summary(w.fact).createOrReplaceTempView("condition_national_summary")
+    return quality.query_preview(spark, query, limit)
+
+
+# -------------------------------------------------------------- whole jobs
+
+def build_unified_fact(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans import jobs
+    out = jobs.store_root(spark, base)
+    jobs.build_unified_fact(spark, base, out)
+    from caremarket.plans.store import read_latest
+    return read_latest(spark, out, "fact_condition_utilization")
+
+
+def refresh_condition_marts(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans import jobs
+    return jobs.refresh_condition_marts(spark, base, jobs.store_root(spark, base))
+
+
+def copd_market_study(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans import jobs
+    return jobs.copd_market_study(spark, base, jobs.store_root(spark, base))
+
+
+def sleep_market_study(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans import jobs
+    return jobs.sleep_market_study(spark, base, jobs.store_root(spark, base))
+
+
+def specialty_analytics_build(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans import jobs
+    return jobs.specialty_analytics_build(spark, base, jobs.store_root(spark, base))
+
+
+def data_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """The warehouse dictionary after a mart refresh: stored tables and alias views."""
+    from caremarket.plans import jobs
+    from caremarket.plans.store import read_latest
+    from caremarket.session import list_dirs
+    out = jobs.store_root(spark, base)
+    jobs.refresh_condition_marts(spark, base, out)
+    kinds = {}
+    for name in list_dirs(spark, out):
+        df = read_latest(spark, out, name)
+        if df is not None:
+            df.createOrReplaceTempView(name)
+            kinds[name] = "table"
+    kinds.update({alias: "view" for alias in jobs.MART_VIEWS.values()})
+    return quality.data_dictionary(spark, kinds)
