@@ -118,21 +118,35 @@ class RawTables:
         return self._cache[name]
 
 
+def _csv_entries(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(table name, path) for each CSV file or folder of CSV parts in ``folder``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        if st.isDirectory() or name.lower().endswith(".csv"):
+            stem = name[:-4] if name.lower().endswith(".csv") else name
+            out.append((stem, st.getPath().toString()))
+    return sorted(out)
+
+
 def read_csv_folder(spark: SparkSession, folder: str, tenant: str,
                     schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
     """Load a folder of CSV files as one all-text table per file.
 
-    Every column is text (no inference); rows blank in every column are
-    dropped; each row is tagged with the tenant and its source file name.
-    A file whose stem names a known layout is read with that declared schema,
-    any other with its header as all-text columns.
+    Each CSV file (or folder of CSV part files) becomes one table named after
+    it.  Every column is text: a table whose name has a declared all-text
+    layout is read with it, any other with its header row as text columns;
+    nothing is inferred.  Rows blank in every column are dropped; each row is
+    tagged with the tenant and its source file name.
     """
-    schemas = schemas or {}
+    schemas = RAW_SCHEMAS if schemas is None else schemas
     out: dict[str, DataFrame] = {}
-    names = sorted(f for f in os.listdir(folder) if f.lower().endswith(".csv"))
-    for fname in names:
-        stem = os.path.splitext(fname)[0]
-        path = os.path.join(folder, fname)
+    for stem, path in _csv_entries(spark, folder):
         reader = (spark.read.option("header", True).option("escape", '"')
                   .option("multiLine", True).option("mode", "PERMISSIVE"))
         schema = schemas.get(stem)
@@ -140,8 +154,21 @@ def read_csv_folder(spark: SparkSession, folder: str, tenant: str,
             df = reader.schema(schema).csv(path)
         else:
             df = reader.option("inferSchema", False).csv(path)
-        text_cols = df.columns
-        df = df.dropna(how="all", subset=text_cols)
+        df = df.dropna(how="all", subset=df.columns)
         out[stem] = (df.withColumn("tenant_id", F.lit(tenant))
                        .withColumn("source_file", F.col("_metadata.file_name")))
     return out
+
+
+def ingest_manifest(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per ingested table: name, row count, column count and source files.
+
+    The per-table counts run as one union of aggregates.
+    """
+    from functools import reduce
+    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                    F.countDistinct("source_file").cast("bigint").alias("files"))
+             .select(F.lit(name).alias("table"), "rows",
+                     F.lit(len(df.columns) - 2).cast("bigint").alias("columns"), "files")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
