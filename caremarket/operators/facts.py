@@ -24,17 +24,28 @@ FACT_COLUMNS = ["source", "state", "code", "condition_name", "tier", "body_syste
 
 CONDITION_ATTRS = ["condition_name", "tier", "body_system", "b2b_target"]
 
+# The fact keeps exact decimals so that every later sum is independent of
+# partitioning; ``as_reported`` turns the measures into doubles for output.
+QTY_SUM = "decimal(24,1)"
+MONEY_SUM = "decimal(38,10)"
+
+
+def as_reported(fact: DataFrame) -> DataFrame:
+    """The fact with services, allowed and payment as doubles."""
+    return fact.select(*[F.col(c).cast("double").alias(c) if c in ("services", "allowed", "payment")
+                         else F.col(c) for c in FACT_COLUMNS])
+
 
 def _finish(agg: DataFrame, pairs: DataFrame, source: str, with_providers: bool) -> DataFrame:
     joined = agg.join(pairs.select("code", *CONDITION_ATTRS), "code")
     return joined.select(
         F.lit(source).alias("source"), "state", "code", *CONDITION_ATTRS,
         F.col("benes").cast("bigint").alias("benes"),
-        F.col("services").cast("double").alias("services"),
+        F.col("services").cast(QTY_SUM).alias("services"),
         (F.col("providers").cast("bigint") if with_providers else F.lit(None).cast("bigint"))
         .alias("providers"),
-        F.col("allowed").cast("double").alias("allowed"),
-        F.col("payment").cast("double").alias("payment"),
+        F.col("allowed").cast(MONEY_SUM).alias("allowed"),
+        F.col("payment").cast(MONEY_SUM).alias("payment"),
     )
 
 

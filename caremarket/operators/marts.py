@@ -15,8 +15,10 @@ from caremarket.functions.measures import dbl, lsum, ratio, rnd
 
 def totals() -> list:
     """benes, services, allowed and payment sums (NULL when all inputs are NULL)."""
-    return [F.sum("benes").cast("bigint").alias("benes"), F.sum("services").alias("services"),
-            F.sum("allowed").alias("allowed"), F.sum("payment").alias("payment")]
+    return [F.sum("benes").cast("bigint").alias("benes"),
+            F.sum("services").cast("double").alias("services"),
+            F.sum("allowed").cast("double").alias("allowed"),
+            F.sum("payment").cast("double").alias("payment")]
 
 
 def opportunity_score(fact: DataFrame, reach_weight: float = 40.0, spend_weight: float = 40.0,
@@ -28,7 +30,7 @@ def opportunity_score(fact: DataFrame, reach_weight: float = 40.0, spend_weight:
     140, since tier 1 alone earns 60 points.
     """
     per = fact.groupBy("condition_name", "tier").agg(
-        lsum("benes").alias("benes"), F.sum("allowed").alias("allowed"))
+        lsum("benes").alias("benes"), F.sum("allowed").cast("double").alias("allowed"))
     everything = Window.partitionBy()
     mb = F.max("benes").over(everything)
     ma = F.max("allowed").over(everything)
@@ -83,8 +85,9 @@ def condition_procedures(fact: DataFrame, procedures: DataFrame) -> DataFrame:
     lacks is labelled as an inpatient DRG.
     """
     per = fact.groupBy("condition_name", "code", "source").agg(
-        F.sum("benes").cast("bigint").alias("benes"), F.sum("services").alias("services"),
-        F.sum("allowed").alias("allowed"))
+        F.sum("benes").cast("bigint").alias("benes"),
+        F.sum("services").cast("double").alias("services"),
+        F.sum("allowed").cast("double").alias("allowed"))
     p = procedures.select("code", F.col("description").alias("_d"),
                           F.col("category").alias("_c"), F.lit(True).alias("_known"))
     j = per.join(p, "code", "left")
@@ -106,8 +109,8 @@ def executive_kpis(fact: DataFrame) -> DataFrame:
         F.countDistinct("code").cast("bigint").alias("codes"),
         F.countDistinct("source").cast("bigint").alias("sources"),
         F.sum("benes").cast("bigint").alias("benes"),
-        F.sum("allowed").alias("allowed"),
-        F.sum("payment").alias("payment"))
+        F.sum("allowed").cast("double").alias("allowed"),
+        F.sum("payment").cast("double").alias("payment"))
 
 
 def top_states(states: DataFrame, k: int | None = None) -> DataFrame:

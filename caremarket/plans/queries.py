@@ -87,7 +87,8 @@ def anesthesia_by_state(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------- fact and marts
 
 def unified_fact(spark: SparkSession, base: str) -> DataFrame:
-    return _w(spark, base).fact
+    from caremarket.operators.facts import as_reported
+    return as_reported(_w(spark, base).fact)
 
 
 def opportunity_score(spark: SparkSession, base: str) -> DataFrame:
@@ -612,8 +613,9 @@ def build_unified_fact(spark: SparkSession, base: str) -> DataFrame:
     from caremarket.plans import jobs
     out = jobs.store_root(spark, base)
     jobs.build_unified_fact(spark, base, out)
+    from caremarket.operators.facts import as_reported
     from caremarket.plans.store import read_latest
-    return read_latest(spark, out, "fact_condition_utilization")
+    return as_reported(read_latest(spark, out, "fact_condition_utilization"))
 
 
 def refresh_condition_marts(spark: SparkSession, base: str) -> DataFrame:

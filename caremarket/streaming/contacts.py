@@ -48,7 +48,8 @@ def start_validation(spark: SparkSession, landing: str, out: str, checkpoint: st
     otherwise it keeps polling the folder.
     """
     src = (spark.readStream.schema(RAW_SCHEMAS["contacts"])
-           .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+           .option("maxFilesPerTrigger", files_per_batch)
+           .option("recursiveFileLookup", "true").parquet(landing))
     w = (src.writeStream.foreachBatch(_writer(out))
          .option("checkpointLocation", checkpoint).queryName(f"contacts_{uuid.uuid4().hex[:6]}"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
