@@ -254,25 +254,26 @@ def match_codes_to_conditions(codes: DataFrame, registry: DataFrame, code_col: s
                               end: str = "range_end", extra_list: str | None = None) -> DataFrame:
     """Pairs (code, registry row) where the code is in the range or the exact list.
 
-    ``codes`` should already be distinct codes (the caller aggregates first),
-    so the pairs table is bounded by codes x matching conditions.  Both tests
-    are equi-joins: ranges through ``_range_buckets`` and lists through an
-    exploded (code, condition) table.  A code in both the range and the list
-    of one condition yields one pair.
+    ``codes`` may repeat a code; it is reduced to distinct codes first, so the
+    pairs table is bounded by codes x matching conditions.  Both tests are
+    equi-joins: ranges through ``_range_buckets`` and lists through an
+    exploded (code, condition) table.  List matches that the range already
+    covers are dropped on the list side, so the two parts are disjoint and
+    no de-duplicating shuffle is needed.
     """
     reg_cols = [c for c in registry.columns]
-    c = codes.select(F.col(code_col).alias("_code")).where("_code IS NOT NULL").distinct()
-    c = c.withColumn("_bucket", F.substring("_code", 1, 1))
+    c = (codes.select(F.col(code_col).alias("_code")).where("_code IS NOT NULL").distinct()
+         .withColumn("_bucket", F.substring("_code", 1, 1)))
     ranged = (_range_buckets(registry, start, end)
               .join(c, "_bucket")
               .where(F.col("_code").between(F.col("_lo"), F.col("_hi")))
               .select("_code", *reg_cols))
-    lists = [exact_col] + ([extra_list] if extra_list else [])
-    listed = None
-    for lc in lists:
-        ex = (registry.withColumn("_code", F.explode(F.transform(F.col(lc), lambda x: F.upper(F.trim(x)))))
+    lists = [F.col(exact_col)] + ([F.col(extra_list)] if extra_list else [])
+    listed_codes = F.array_distinct(F.transform(F.flatten(F.array(*[F.coalesce(x, F.array().cast("array<string>")) for x in lists])),
+                                                lambda x: F.upper(F.trim(x))))
+    lo = F.upper(F.trim(F.col(start)))
+    hi = F.upper(F.trim(F.col(end)))
+    listed = (registry.withColumn("_code", F.explode(listed_codes))
+              .where(~F.coalesce(F.col("_code").between(lo, hi), F.lit(False)))
               .join(c.select("_code"), "_code").select("_code", *reg_cols))
-        listed = ex if listed is None else listed.unionByName(ex)
-    pairs = ranged.unionByName(listed)
-    key = "condition_id" if "condition_id" in reg_cols else "condition_name"
-    return pairs.dropDuplicates(["_code", key]).withColumnRenamed("_code", code_col)
+    return ranged.unionByName(listed).withColumnRenamed("_code", code_col)

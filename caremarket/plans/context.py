@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from caremarket.operators import dimensions as dims
@@ -19,7 +20,32 @@ from caremarket.sources.registry import register_conditions
 from caremarket.sources.tables import RawTables
 
 
+_OPEN: dict[tuple[int, str], "Warehouse"] = {}
+
+
 class Warehouse:
+    @classmethod
+    def of(cls, spark: SparkSession, base: str) -> "Warehouse":
+        """The session's warehouse over ``base``, built once and shared by reports.
+
+        Its aggregated facts are kept in memory (spilling to disk), so a
+        second report over the same store reuses them, the way marts are
+        materialised once and read many times.  Call ``release`` after the
+        raw files change.
+        """
+        key = (id(spark), base.rstrip("/"))
+        if key not in _OPEN:
+            _OPEN[key] = cls(spark, base)
+        return _OPEN[key]
+
+    @classmethod
+    def release(cls, spark: SparkSession, base: str) -> None:
+        w = _OPEN.pop((id(spark), base.rstrip("/")), None)
+        if w is not None:
+            for name in ("registry", "fact", "spec_fact"):
+                if name in w.__dict__:
+                    w.__dict__[name].unpersist()
+
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
@@ -49,7 +75,9 @@ class Warehouse:
 
     @cached_property
     def registry(self) -> DataFrame:
-        return register_conditions(self.raw["condition_requests"])
+        # A curated list of conditions, read by every fact branch: kept in
+        # memory so its small numbering windows run once per report.
+        return register_conditions(self.raw["condition_requests"]).persist()
 
     # dimensions
     @cached_property
@@ -76,7 +104,7 @@ class Warehouse:
     @cached_property
     def spec_fact(self) -> DataFrame:
         from caremarket.operators.specialty import specialty_fact
-        return specialty_fact(self.geo)
+        return specialty_fact(self.geo).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def dynamics(self) -> DataFrame:
@@ -85,7 +113,10 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return unified_fact(self.geo, self.dme, self.hospital, self.registry)
+        # Aggregated to source x state x code x condition: bounded by the code
+        # and state universe, not by claim volume, so it is cheap to keep.
+        return unified_fact(self.geo, self.dme, self.hospital, self.registry).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     def setting(self, condition: str, column: str, default):
         """One registry value of one condition (a study parameter such as the

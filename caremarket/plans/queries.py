@@ -23,7 +23,7 @@ from caremarket.sources.registry import REGISTRY_COLUMNS
 
 
 def _w(spark: SparkSession, base: str) -> Warehouse:
-    return Warehouse(spark, base)
+    return Warehouse.of(spark, base)
 
 
 # ---------------------------------------------------------------- staging
