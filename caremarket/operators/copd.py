@@ -579,3 +579,27 @@ def copd_findings(total: DataFrame, funnel: DataFrame, dme: DataFrame, ltv: Data
                  dbl(colname).alias("value"),
                  F.when(F.col(colname).isNotNull(), fmt).alias("display"))
         for i, (name, colname, fmt) in enumerate(items)])))
+
+
+def key_findings(svc: DataFrame, codes: Sequence[str] | None = LUNG_TESTS) -> DataFrame:
+    """Six headline rows, raw and formatted: allowed, services, markup, friction and the
+    office share of services and of allowed."""
+    a = _codes(svc, codes).agg(
+        dsum("services", "avg_allowed").alias("allowed"),
+        dsum("services", "avg_submitted").alias("submitted"),
+        F.sum("services").cast("double").alias("services"),
+        F.sum(F.when(_office(), F.col("services"))).cast("double").alias("office_services"),
+        F.sum(F.when(_office(), F.col("services") * F.col("avg_allowed"))).cast("double")
+        .alias("office_allowed"))
+    items = [
+        ("Total allowed", F.col("allowed"), "$%,.0f"),
+        ("Total services", F.col("services"), "%,.0f"),
+        ("Markup (submitted / allowed)", rnd(ratio("submitted", "allowed"), 2), "%.2fx"),
+        ("Friction (submitted - allowed)", rnd(F.col("submitted") - F.col("allowed"), 2), "$%,.0f"),
+        ("Office share of services (%)", pct(F.coalesce("office_services", F.lit(0.0)), "services", 1), "%.1f%%"),
+        ("Office share of allowed (%)", pct(F.coalesce("office_allowed", F.lit(0.0)), "allowed", 1), "%.1f%%"),
+    ]
+    return a.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("finding"), dbl(v).alias("value"),
+                 F.when(v.isNotNull(), F.format_string(fmt, dbl(v))).alias("display"))
+        for i, (name, v, fmt) in enumerate(items)])))

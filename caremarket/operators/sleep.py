@@ -191,3 +191,12 @@ def evidence_summary(svc: DataFrame, dme: DataFrame, codes: Sequence[str] | None
         F.struct(F.lit("Nurse practitioner referrers").alias("evidence"), dbl("np_referrers").alias("value"),
                  F.concat(F.col("np_referrers").cast("string"), F.lit(" referring NPIs")).alias("detail")))
     return c.select(F.inline(rows))
+
+
+def modality_density(svc: DataFrame) -> DataFrame:
+    """Services, patients and density of lab against home tests (test rows only)."""
+    m = modality()
+    per = (_codes(svc, LAB_TESTS + HOME_TESTS).groupBy(m.alias("modality"))
+           .agg(F.sum("services").cast("double").alias("services"),
+                F.sum("benes").cast("bigint").alias("benes")))
+    return per.select("modality", "services", "benes", rnd(ratio("services", "benes"), 2).alias("density"))

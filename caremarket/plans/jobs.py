@@ -287,6 +287,8 @@ def specialty_analytics_build(spark: SparkSession, base: str, out: str,
         "summary_monitoring_leaderboard": rp.monitoring_leaderboard(mon),
         "summary_refill_leaderboard": rp.refill_leaderboard(refill),
         "summary_drug_pareto": pareto,
+        "summary_site_benchmarks": rp.site_benchmarks(spark, split),
+        "summary_site_mix_detail": rp.site_mix_detail(split),
         "summary_narratives": narratives(spark, fact, signals, clusters, dyn, geography, geo,
                                          raw["hcpcs_codes"]),
     }
@@ -303,10 +305,16 @@ def narratives(spark, fact, signals, clusters, dyn, geography, geo, hcpcs) -> Da
     geo_opp = sp.geographic_opportunity(fact, geography)
     drugs = sp.drug_intensity(fact, signals)
     refill = sp.refill_velocity(geo, dims.code_master(hcpcs))
+    split = sp.site_of_care_split(fact)
+    mon = sp.monitoring_intensity(fact, signals)
+    proxy = sp.monitoring_proxy(fact, signals, clusters)
     return rp.specialty_narratives(
         rp.market_overview(matrix, fit),
+        rp.monitoring_insight(mon, proxy),
+        rp.dominance_insight(sp.market_concentration(dyn, signals)),
+        rp.business_model_insight(fit, refill, gk),
         rp.intensity_insight(intensity, activity),
-        rp.site_mix_insight(sp.site_of_care_split(fact)),
+        rp.site_mix_insight(split),
         rp.drug_supply_insight(drugs, refill),
         rp.pareto_insight(sp.drug_pareto(drugs)),
         rp.geography_insight(geo_opp),

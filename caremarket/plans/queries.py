@@ -653,3 +653,41 @@ def data_dictionary(spark: SparkSession, base: str) -> DataFrame:
             kinds[name] = "table"
     kinds.update({alias: "view" for alias in jobs.MART_VIEWS.values()})
     return quality.data_dictionary(spark, kinds)
+
+
+# ------------------------------------------------- further report tables
+
+def key_findings(spark: SparkSession, base: str) -> DataFrame:
+    return copd.key_findings(_w(spark, base).geo_national)
+
+
+def modality_density(spark: SparkSession, base: str) -> DataFrame:
+    return sleep.modality_density(_w(spark, base).geo_national)
+
+
+def site_benchmarks(spark: SparkSession, base: str) -> DataFrame:
+    return rp.site_benchmarks(spark, sp.site_of_care_split(_w(spark, base).spec_fact))
+
+
+def site_mix_detail(spark: SparkSession, base: str) -> DataFrame:
+    return rp.site_mix_detail(sp.site_of_care_split(_w(spark, base).spec_fact))
+
+
+def interaction_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    return rp.interaction_leaderboard(interaction_model_fit(spark, base))
+
+
+def gatekeeper_leaderboard(spark: SparkSession, base: str, k: int | None = None) -> DataFrame:
+    return rp.gatekeeper_leaderboard(gatekeepers(spark, base), k)
+
+
+def gatekeeper_reach(spark: SparkSession, base: str) -> DataFrame:
+    return rp.gatekeeper_reach(gatekeepers(spark, base))
+
+
+def monitoring_leaderboard(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    return rp.monitoring_leaderboard(monitoring_intensity(spark, base), k)
+
+
+def refill_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return rp.refill_leaderboard(refill_velocity(spark, base), k)
