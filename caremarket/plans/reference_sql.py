@@ -2,7 +2,8 @@
 
 Each ``sql/<report>.sql`` file states what one report returns in plain SQL
 over the raw tables (registered as views under their names).  ``{staging}``
-is replaced by the shared staging steps of ``sql/_staging.sql`` and
+is replaced by the shared staging steps of ``sql/_staging.sql``, ``{fact}`` by
+the condition fact of ``sql/_fact.sql``, and
 ``{states}`` by the state crosswalk, and ``round_half(x, n)`` is written out
 as the same half-away-from-zero rounding the library uses.
 """
@@ -54,13 +55,15 @@ def _load() -> dict[str, str]:
     with open(os.path.join(SQL_DIR, "_staging.sql")) as fh:
         staging = "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
     staging = staging.replace("{states}", _state_values())
+    with open(os.path.join(SQL_DIR, "_fact.sql")) as fh:
+        fact = "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if not name.endswith(".sql") or name.startswith("_"):
             continue
         with open(os.path.join(SQL_DIR, name)) as fh:
             text = fh.read()
-        out[name[:-4]] = _expand_round_half(text.replace("{staging}", staging))
+        out[name[:-4]] = _expand_round_half(text.replace("{staging}", staging).replace("{fact}", fact))
     return out
 
 
