@@ -68,9 +68,9 @@ def dme_facts(dme: DataFrame, registry: DataFrame, source: str = "CMS_DME") -> D
         wsum("months", "avg_allowed").alias("allowed"),
         wsum("months", "avg_payment").alias("payment")))
     reg = active(registry).filter(F.col("has_dme_source"))
-    pairs = (reg.withColumn("code", F.explode(F.array_distinct(
+    # array_distinct keeps one pair per code and condition without a shuffle.
+    pairs = reg.withColumn("code", F.explode(F.array_distinct(
         F.transform("dme_codes", lambda x: F.upper(F.trim(x))))))
-        .dropDuplicates(["code", "condition_id"]))
     return _finish(agg, pairs, source, with_providers=False)
 
 

@@ -33,13 +33,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test run) is a fresh folder
-    under the system temporary directory taken and set.
+    Only when the session names none and runs in local mode (a test run) is
+    a fresh folder under the system temporary directory taken and set; a
+    cluster session without the setting is an error, since a machine-local
+    folder is not visible to executors.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for this cluster session")
     path = tempfile.mkdtemp(prefix="caremarket-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
