@@ -46,15 +46,36 @@ class Warehouse:
                 if name in w.__dict__:
                     w.__dict__[name].unpersist()
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, store: str | None = None):
         self.spark = spark
         self.base = base
+        self.store = store
         self.raw = RawTables(spark, base)
         self._settings: dict = {}
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, base: str, store: str) -> "Warehouse":
+        """A warehouse whose staged tables and registry come from a build's store.
+
+        The stored staged tables are partitioned by level or setting and
+        sorted by code, so a report's level and code filters prune partitions
+        and row groups instead of re-staging the raw text files; any table the
+        store lacks is staged from ``base`` as usual.
+        """
+        return cls(spark, base, store)
+
+    def _stored(self, name: str) -> DataFrame | None:
+        if self.store is None:
+            return None
+        from caremarket.plans.store import read_latest
+        return read_latest(self.spark, self.store, name)
+
     # staged inputs
     @cached_property
     def geo(self) -> DataFrame:
+        stored = self._stored("stg_geo_services")
+        if stored is not None:
+            return stored.select(*staging.GEO_COLUMNS, "geo_desc")
         return staging.stage_geo_services(self.raw["geo_services"])
 
     @cached_property
@@ -67,16 +88,26 @@ class Warehouse:
 
     @cached_property
     def dme(self) -> DataFrame:
+        stored = self._stored("stg_dme_referrals")
+        if stored is not None:
+            return stored
         return staging.stage_dme_referrals(self.raw["dme_referrals"])
 
     @cached_property
     def hospital(self) -> DataFrame:
+        stored = self._stored("stg_hospital_claims")
+        if stored is not None:
+            return stored.select("setting", "ccn", "state", "group_code", "description", "benes",
+                                 "services", "avg_allowed", "avg_payment")
         return staging.stage_hospital_claims(self.raw["inpatient_drg"], self.raw["outpatient_apc"])
 
     @cached_property
     def registry(self) -> DataFrame:
         # A curated list of conditions, read by every fact branch: kept in
         # memory so its small numbering windows run once per report.
+        stored = self._stored("dim_condition_registry")
+        if stored is not None:
+            return stored.persist()
         return register_conditions(self.raw["condition_requests"]).persist()
 
     # dimensions

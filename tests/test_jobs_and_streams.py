@@ -65,3 +65,18 @@ def test_build_and_refresh_are_repeatable(spark, data_root, scratch):
     assert m["mat_opportunity_score"] == spark.table("opportunity_score").count() > 0
     reg = read_latest(spark, out, "dim_condition_registry")
     assert reg.groupBy(F.lower("condition_name")).count().where("count > 1").count() == 0
+
+
+def test_reports_from_store_equal_reports_from_raw(spark, data_root, scratch):
+    from caremarket.operators import copd, marts
+    from caremarket.plans.context import Warehouse
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "store")
+    jobs.build_unified_fact(spark, base, out)
+    stored = Warehouse.from_store(spark, base, out)
+    raw = Warehouse(spark, base)
+    a = marts.opportunity_score(stored.fact).orderBy("condition_name").collect()
+    b = marts.opportunity_score(raw.fact).orderBy("condition_name").collect()
+    assert a == b and a
+    plan = copd.service_kpis(stored.geo_national)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(geo_level" in plan and "PushedFilters" in plan
