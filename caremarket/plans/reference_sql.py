@@ -3,7 +3,8 @@
 Each ``sql/<report>.sql`` file states what one report returns in plain SQL
 over the raw tables (registered as views under their names).  ``{staging}``
 is replaced by the shared staging steps of ``sql/_staging.sql``, ``{fact}`` by
-the condition fact of ``sql/_fact.sql``, and
+the condition fact of ``sql/_fact.sql``, ``{specialty}`` by the specialty fact
+and code signals of ``sql/_specialty.sql``, and
 ``{states}`` by the state crosswalk, and ``round_half(x, n)`` is written out
 as the same half-away-from-zero rounding the library uses.
 """
@@ -51,19 +52,25 @@ def _state_values() -> str:
     return ", ".join(f"('{k.replace(chr(39), chr(39) * 2)}', '{v}')" for k, v in pairs.items())
 
 
+def _fragment(name: str) -> str:
+    with open(os.path.join(SQL_DIR, name)) as fh:
+        return "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
+
+
 def _load() -> dict[str, str]:
-    with open(os.path.join(SQL_DIR, "_staging.sql")) as fh:
-        staging = "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
-    staging = staging.replace("{states}", _state_values())
-    with open(os.path.join(SQL_DIR, "_fact.sql")) as fh:
-        fact = "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
+    # Each ``_<part>.sql`` is a run of shared CTEs, pasted where a statement says ``{<part>}``.
+    parts = {name[1:-4]: _fragment(name) for name in os.listdir(SQL_DIR)
+             if name.startswith("_") and name.endswith(".sql")}
+    parts["staging"] = parts["staging"].replace("{states}", _state_values())
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if not name.endswith(".sql") or name.startswith("_"):
             continue
         with open(os.path.join(SQL_DIR, name)) as fh:
             text = fh.read()
-        out[name[:-4]] = _expand_round_half(text.replace("{staging}", staging).replace("{fact}", fact))
+        for part, body in parts.items():
+            text = text.replace("{" + part + "}", body)
+        out[name[:-4]] = _expand_round_half(text)
     return out
 
 
