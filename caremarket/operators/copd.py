@@ -184,12 +184,15 @@ def market_readiness(markets: DataFrame, min_services: float = 1000) -> DataFram
 def visit_complexity(svc_state: DataFrame, floor: float = 1_000_000,
                      low: str = "99213", high: str = "99214") -> DataFrame:
     """Per state: level-3 and level-4 visits, the level-4 share and a priority band."""
+    # A state with visits of only one level has 0 of the other, not NULL.
     per = _codes(svc_state, [low, high]).groupBy("state").agg(
-        F.sum(F.when(F.col("code") == low, F.col("services"))).cast("double").alias("s13"),
-        F.sum(F.when(F.col("code") == high, F.col("services"))).cast("double").alias("s14"),
+        F.coalesce(F.sum(F.when(F.col("code") == low, F.col("services"))).cast("double"),
+                   F.lit(0.0)).alias("s13"),
+        F.coalesce(F.sum(F.when(F.col("code") == high, F.col("services"))).cast("double"),
+                   F.lit(0.0)).alias("s14"),
         dsum("services", "avg_allowed").alias("allowed"))
-    total = F.coalesce("s13", F.lit(0.0)) + F.coalesce("s14", F.lit(0.0))
-    share = F.lit(100.0) * ratio(F.coalesce("s14", F.lit(0.0)), "total")
+    total = F.col("s13") + F.col("s14")
+    share = F.lit(100.0) * ratio("s14", "total")
     w = Window.orderBy(F.col("allowed").desc_nulls_last())
     return (per.withColumn("total", total)
             .select("state", "s13", "s14", "total", rnd(share, 1).alias("pct_99214"), "allowed",

@@ -71,6 +71,7 @@ registry AS (
     upper(trim(hcpcs_range_start)) AS range_start, upper(trim(hcpcs_range_end)) AS range_end,
     list_transform(coalesce(json_extract_string(hcpcs_exact, '$[*]'), []), lambda x: upper(trim(x))) AS exact_codes,
     list_transform(coalesce(json_extract_string(dme_codes, '$[*]'), []), lambda x: upper(trim(x))) AS dme_list,
-    coalesce(has_dme_source = 1, false) AS has_dme, coalesce(has_hospital_source = 1, false) AS has_hospital
+    coalesce(has_dme_source = 1, false) AS has_dme, coalesce(has_hospital_source = 1, false) AS has_hospital,
+    coalesce(em_share_pct, 0.05) AS em_share_pct, coalesce(dme_cap_months, 0) AS dme_cap_months
   FROM ranked_requests WHERE rn = 1
 ),
