@@ -10,6 +10,7 @@ geo AS (
                coalesce(nullif(trim(Rndrng_Prvdr_Geo_Cd), ''), nullif(trim(Rndrng_Prvdr_Geo_Desc), ''))) END AS state,
     upper(nullif(trim(HCPCS_Cd), '')) AS code,
     nullif(trim(HCPCS_Desc), '') AS description,
+    nullif(trim(Rndrng_Prvdr_Geo_Desc), '') AS geo_desc,
     upper(nullif(trim(Place_Of_Srvc), '')) AS place,
     CAST(trunc(TRY_CAST(nullif(trim(Tot_Rndrng_Prvdrs), '') AS DECIMAL(38,6))) AS BIGINT) AS providers,
     CAST(trunc(TRY_CAST(nullif(trim(Tot_Benes), '') AS DECIMAL(38,6))) AS BIGINT) AS benes,
