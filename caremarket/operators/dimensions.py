@@ -147,7 +147,9 @@ def anesthesia_by_state(anes: DataFrame, gpci: DataFrame) -> DataFrame:
 
     Factor rows match locality rows on the trimmed contractor / MAC and the
     locality compared as an integer ('00' equals '0'); blank rows and
-    unmatched factor rows are left out.
+    unmatched factor rows are left out.  A (MAC, locality) pair listed under
+    several states counts for each of them; listed twice under one state
+    (for instance spelled once as a name and once as a code) it counts once.
     """
     f = anes.select(clean("contractor").alias("mac"),
                     tcast(clean("locality"), "int").alias("loc"),
@@ -157,7 +159,7 @@ def anesthesia_by_state(anes: DataFrame, gpci: DataFrame) -> DataFrame:
                        tcast(clean("locality_number"), "int").alias("loc"),
                        to_postal("state").alias("state"))
            .where("mac IS NOT NULL AND loc IS NOT NULL AND state IS NOT NULL")
-           .groupBy("mac", "loc").agg(F.min("state").alias("state")))
+           .distinct())
     return (f.join(loc, ["mac", "loc"])
             .groupBy("state").agg(F.avg("factor").cast("double").alias("factor"),
                                   F.count(F.lit(1)).cast("bigint").alias("rows")))
