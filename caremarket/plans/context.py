@@ -70,13 +70,14 @@ class Warehouse:
         from caremarket.plans.store import read_latest
         return read_latest(self.spark, self.store, name)
 
-    # staged inputs
+    # staged inputs: reports reach these only through a level or code filter,
+    # so blank raw rows need no separate test and scans keep column pruning
     @cached_property
     def geo(self) -> DataFrame:
         stored = self._stored("stg_geo_services")
         if stored is not None:
             return stored.select(*staging.GEO_COLUMNS, "geo_desc")
-        return staging.stage_geo_services(self.raw["geo_services"])
+        return staging.stage_geo_services(self.raw["geo_services"], drop_blank=False)
 
     @cached_property
     def geo_national(self) -> DataFrame:
@@ -91,7 +92,7 @@ class Warehouse:
         stored = self._stored("stg_dme_referrals")
         if stored is not None:
             return stored
-        return staging.stage_dme_referrals(self.raw["dme_referrals"])
+        return staging.stage_dme_referrals(self.raw["dme_referrals"], drop_blank=False)
 
     @cached_property
     def hospital(self) -> DataFrame:
@@ -99,7 +100,8 @@ class Warehouse:
         if stored is not None:
             return stored.select("setting", "ccn", "state", "group_code", "description", "benes",
                                  "services", "avg_allowed", "avg_payment")
-        return staging.stage_hospital_claims(self.raw["inpatient_drg"], self.raw["outpatient_apc"])
+        return staging.stage_hospital_claims(self.raw["inpatient_drg"], self.raw["outpatient_apc"],
+                                             drop_blank=False)
 
     @cached_property
     def registry(self) -> DataFrame:

@@ -29,15 +29,16 @@ def _w(spark: SparkSession, base: str) -> Warehouse:
 # ---------------------------------------------------------------- staging
 
 def stage_geo_services(spark: SparkSession, base: str) -> DataFrame:
-    return _w(spark, base).geo.select(*staging.GEO_COLUMNS)
+    return staging.stage_geo_services(_w(spark, base).raw["geo_services"]).select(*staging.GEO_COLUMNS)
 
 
 def stage_dme_referrals(spark: SparkSession, base: str) -> DataFrame:
-    return _w(spark, base).dme
+    return staging.stage_dme_referrals(_w(spark, base).raw["dme_referrals"])
 
 
 def stage_hospital_claims(spark: SparkSession, base: str) -> DataFrame:
-    return _w(spark, base).hospital
+    w = _w(spark, base)
+    return staging.stage_hospital_claims(w.raw["inpatient_drg"], w.raw["outpatient_apc"])
 
 
 def register_conditions(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,13 @@ Counts become ``bigint``, services ``decimal(14,1)`` and money
 ``decimal(18,9)``; anything unparsable becomes NULL (``try_cast``), never 0,
 so a suppressed beneficiary count stays NULL.  Repeated input rows are kept,
 since CMS repeats are real rows of the published file.  Codes stay text.
+
+Rows blank in every column are dropped (``drop_blank=True``).  That test
+reads every raw column, so it also stops Parquet from pruning the columns a
+report does not use.  Reports that reach staged rows only through a filter
+a blank row cannot pass (a geography level, a code list, a code join) stage
+with ``drop_blank=False`` and read only the columns they need; their results
+are the same, because a blank row has NULL in every staged column.
 """
 
 from __future__ import annotations
@@ -41,6 +48,10 @@ def _not_blank(df: DataFrame) -> Column:
     return F.coalesce(*[clean(c) for c in df.columns]).isNotNull()
 
 
+def _drop_blank(df: DataFrame, drop: bool) -> DataFrame:
+    return df.filter(_not_blank(df)) if drop else df
+
+
 def _keep_codes(df: DataFrame, codes: Iterable[str] | None) -> DataFrame:
     if codes is None:
         return df
@@ -48,7 +59,8 @@ def _keep_codes(df: DataFrame, codes: Iterable[str] | None) -> DataFrame:
     return df.filter(F.col("code").isin(listed))
 
 
-def stage_geo_services(raw: DataFrame, codes: Iterable[str] | None = None) -> DataFrame:
+def stage_geo_services(raw: DataFrame, codes: Iterable[str] | None = None,
+                       drop_blank: bool = True) -> DataFrame:
     """Geography-by-service rows in typed form.
 
     ``geo_level`` is 'National' or 'State' (case ignored).  ``state`` is the
@@ -60,7 +72,7 @@ def stage_geo_services(raw: DataFrame, codes: Iterable[str] | None = None) -> Da
     geo_level = (F.when(lvl == "national", F.lit("National"))
                  .when(lvl == "state", F.lit("State"))
                  .otherwise(clean("Rndrng_Prvdr_Geo_Lvl")))
-    df = raw.filter(_not_blank(raw)).select(
+    df = _drop_blank(raw, drop_blank).select(
         geo_level.alias("geo_level"),
         F.when(geo_level == "State",
                to_postal(F.coalesce(clean("Rndrng_Prvdr_Geo_Cd"), clean("Rndrng_Prvdr_Geo_Desc"))))
@@ -95,7 +107,8 @@ def state_rows(geo: DataFrame) -> DataFrame:
     return geo.filter(F.col("geo_level") == "State")
 
 
-def stage_dme_referrals(raw: DataFrame, codes: Iterable[str] | None = None) -> DataFrame:
+def stage_dme_referrals(raw: DataFrame, codes: Iterable[str] | None = None,
+                        drop_blank: bool = True) -> DataFrame:
     """Equipment claims per referring provider and code, typed.
 
     ``benes`` stays NULL where CMS suppressed it (under 11); ``months`` is the
@@ -103,7 +116,7 @@ def stage_dme_referrals(raw: DataFrame, codes: Iterable[str] | None = None) -> D
     code, with FIPS codes and names mapped.
     """
     ruca = F.initcap(F.lower(clean("Rfrg_Prvdr_RUCA_Cat")))
-    df = raw.filter(_not_blank(raw)).select(
+    df = _drop_blank(raw, drop_blank).select(
         clean("Rfrg_NPI").alias("npi"),
         clean("Rfrg_Prvdr_Last_Name_Org").alias("last_name_org"),
         clean("Rfrg_Prvdr_First_Name").alias("first_name"),
@@ -126,14 +139,15 @@ def stage_dme_referrals(raw: DataFrame, codes: Iterable[str] | None = None) -> D
     return _keep_codes(df, codes)
 
 
-def stage_hospital_claims(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
+def stage_hospital_claims(inpatient: DataFrame, outpatient: DataFrame,
+                          drop_blank: bool = True) -> DataFrame:
     """Inpatient DRG and outpatient APC rows in one hospital layout.
 
     Inpatient rows take their state from the FIPS column (the ``_St`` column
     is a street address), and discharges stand for both beneficiaries and
     services, with the total payment as the allowed amount.
     """
-    ip = inpatient.filter(_not_blank(inpatient)).select(
+    ip = _drop_blank(inpatient, drop_blank).select(
         F.lit("INPATIENT").alias("setting"),
         clean("Rndrng_Prvdr_CCN").alias("ccn"),
         to_postal("Rndrng_Prvdr_State_FIPS").alias("state"),
@@ -144,7 +158,7 @@ def stage_hospital_claims(inpatient: DataFrame, outpatient: DataFrame) -> DataFr
         parse_money("Avg_Tot_Pymt_Amt").alias("avg_allowed"),
         parse_money("Avg_Mdcr_Pymt_Amt").alias("avg_payment"),
     )
-    op = outpatient.filter(_not_blank(outpatient)).select(
+    op = _drop_blank(outpatient, drop_blank).select(
         F.lit("OUTPATIENT").alias("setting"),
         clean("Rndrng_Prvdr_CCN").alias("ccn"),
         to_postal("Rndrng_Prvdr_State_Abrvtn").alias("state"),
