@@ -295,23 +295,37 @@ def specialty_analytics_build(spark: SparkSession, base: str, out: str,
     return _write_all(spark, out, tables, run_id)
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """A small mart computed once and checkpointed to the cluster's checkpoint
+    folder, so the narratives that share it neither recompute it nor carry
+    (and re-analyse) its whole plan."""
+    return df.checkpoint(eager=True)
+
+
 def narratives(spark, fact, signals, clusters, dyn, geography, geo, hcpcs) -> DataFrame:
-    """Every one-row narrative over the specialty marts."""
-    activity = sp.specialty_activity(fact)
-    intensity = sp.economic_intensity(activity)
-    matrix = sp.opportunity_matrix(sp.cluster_score(spark, fact, signals, clusters, dyn))
-    fit = sp.interaction_model_fit(sp.monitoring_proxy(fact, signals, clusters))
-    gk = sp.gatekeepers(spark, dyn, signals, clusters)
-    geo_opp = sp.geographic_opportunity(fact, geography)
-    drugs = sp.drug_intensity(fact, signals)
-    refill = sp.refill_velocity(geo, dims.code_master(hcpcs))
-    split = sp.site_of_care_split(fact)
-    mon = sp.monitoring_intensity(fact, signals)
-    proxy = sp.monitoring_proxy(fact, signals, clusters)
+    """Every one-row narrative over the specialty marts.
+
+    The marts read here are bounded by the specialty, code and state
+    universe; each is built once and checkpointed before the eleven one-row
+    reports that pick facts from them.
+    """
+    checkpoint_dir(spark)
+    activity = _cut(sp.specialty_activity(fact))
+    intensity = _cut(sp.economic_intensity(activity))
+    matrix = _cut(sp.opportunity_matrix(sp.cluster_score(spark, fact, signals, clusters, dyn)))
+    proxy = _cut(sp.monitoring_proxy(fact, signals, clusters))
+    fit = _cut(sp.interaction_model_fit(proxy))
+    gk = _cut(sp.gatekeepers(spark, dyn, signals, clusters))
+    geo_opp = _cut(sp.geographic_opportunity(fact, geography))
+    drugs = _cut(sp.drug_intensity(fact, signals))
+    refill = _cut(sp.refill_velocity(geo, dims.code_master(hcpcs)))
+    split = _cut(sp.site_of_care_split(fact))
+    mon = _cut(sp.monitoring_intensity(fact, signals))
+    concentration = _cut(sp.market_concentration(dyn, signals))
     return rp.specialty_narratives(
         rp.market_overview(matrix, fit),
         rp.monitoring_insight(mon, proxy),
-        rp.dominance_insight(sp.market_concentration(dyn, signals)),
+        rp.dominance_insight(concentration),
         rp.business_model_insight(fit, refill, gk),
         rp.intensity_insight(intensity, activity),
         rp.site_mix_insight(split),
