@@ -56,8 +56,17 @@ def _pairs() -> dict[str, str]:
     return out
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The key -> postal map as one SQL map literal: parsed on the JVM in a single
+# call, instead of one Python-to-JVM call per key and value.
+_STATE_MAP_SQL = "map(" + ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in _pairs().items()) + ")"
+
+
 def _state_map() -> Column:
-    return F.create_map(*[F.lit(x) for kv in _pairs().items() for x in kv])
+    return F.expr(_STATE_MAP_SQL)
 
 
 def known_postal(c: Column | str) -> Column:
