@@ -3,8 +3,8 @@
 The rules are data: ordered lists that compile into one ``CASE WHEN`` column,
 so classifying a code is a codegen expression with no join.  Ranges compare
 as strings, inclusive, the way CMS code ranges are written (so '3074F' lies in
-10000-69999).  Matching codes to registry conditions is an equi-join, see
-``match_codes_to_conditions``.
+10000-69999).  Matching codes to registry conditions is one equi-join on the
+code's first character with a residual range test, see ``attach_conditions``.
 """
 
 from __future__ import annotations
@@ -249,31 +249,46 @@ def _range_buckets(registry: DataFrame, start: str, end: str) -> DataFrame:
             .withColumn("_bucket", F.chr(F.col("_bucket"))))
 
 
+def attach_conditions(rows: DataFrame, registry: DataFrame, code_col: str = "code",
+                      exact_col: str = "exact_codes", start: str = "range_start",
+                      end: str = "range_end", extra_list: str | None = None,
+                      keep: list[str] | None = None) -> DataFrame:
+    """Each row of ``rows`` once per registry row whose range or exact list holds its code.
+
+    A listed code ``c`` is the one-code range ``[c, c]``, so ranges and lists
+    become one small table of (leading character, low, high, condition) and
+    the match is a single equi-join on the code's first character plus a
+    residual ``between`` (see ``_range_buckets``): ``rows`` is read once and
+    the registry side, a curated list of conditions, is the one Spark may
+    broadcast.  Listed codes the condition's range already covers are left
+    out, so a code matches a condition at most once.  ``keep`` names the
+    registry columns to carry (default all).
+    """
+    reg_cols = keep if keep is not None else list(registry.columns)
+    buckets = _range_buckets(registry, start, end).select("_bucket", "_lo", "_hi", *reg_cols)
+    lists = [F.col(exact_col)] + ([F.col(extra_list)] if extra_list else [])
+    listed_codes = F.array_distinct(F.transform(F.flatten(F.array(*[F.coalesce(x, F.array().cast("array<string>")) for x in lists])),
+                                                lambda x: F.upper(F.trim(x))))
+    lo = F.upper(F.trim(F.col(start)))
+    hi = F.upper(F.trim(F.col(end)))
+    singles = (registry.withColumn("_code", F.explode(listed_codes))
+               .where(~F.coalesce(F.col("_code").between(lo, hi), F.lit(False)) & (F.col("_code") != ""))
+               .select(F.substring("_code", 1, 1).alias("_bucket"), F.col("_code").alias("_lo"),
+                       F.col("_code").alias("_hi"), *reg_cols))
+    spans = buckets.unionByName(singles)
+    return (rows.withColumn("_bucket", F.substring(F.col(code_col), 1, 1))
+            .join(spans, "_bucket")
+            .where(F.col(code_col).between(F.col("_lo"), F.col("_hi")))
+            .drop("_bucket", "_lo", "_hi"))
+
+
 def match_codes_to_conditions(codes: DataFrame, registry: DataFrame, code_col: str = "code",
                               exact_col: str = "exact_codes", start: str = "range_start",
                               end: str = "range_end", extra_list: str | None = None) -> DataFrame:
     """Pairs (code, registry row) where the code is in the range or the exact list.
 
     ``codes`` may repeat a code; it is reduced to distinct codes first, so the
-    pairs table is bounded by codes x matching conditions.  Both tests are
-    equi-joins: ranges through ``_range_buckets`` and lists through an
-    exploded (code, condition) table.  List matches that the range already
-    covers are dropped on the list side, so the two parts are disjoint and
-    no de-duplicating shuffle is needed.
+    pairs table is bounded by codes x matching conditions.
     """
-    reg_cols = [c for c in registry.columns]
-    c = (codes.select(F.col(code_col).alias("_code")).where("_code IS NOT NULL").distinct()
-         .withColumn("_bucket", F.substring("_code", 1, 1)))
-    ranged = (_range_buckets(registry, start, end)
-              .join(c, "_bucket")
-              .where(F.col("_code").between(F.col("_lo"), F.col("_hi")))
-              .select("_code", *reg_cols))
-    lists = [F.col(exact_col)] + ([F.col(extra_list)] if extra_list else [])
-    listed_codes = F.array_distinct(F.transform(F.flatten(F.array(*[F.coalesce(x, F.array().cast("array<string>")) for x in lists])),
-                                                lambda x: F.upper(F.trim(x))))
-    lo = F.upper(F.trim(F.col(start)))
-    hi = F.upper(F.trim(F.col(end)))
-    listed = (registry.withColumn("_code", F.explode(listed_codes))
-              .where(~F.coalesce(F.col("_code").between(lo, hi), F.lit(False)))
-              .join(c.select("_code"), "_code").select("_code", *reg_cols))
-    return ranged.unionByName(listed).withColumnRenamed("_code", code_col)
+    c = codes.select(F.col(code_col)).where(F.col(code_col).isNotNull()).distinct()
+    return attach_conditions(c, registry, code_col, exact_col, start, end, extra_list)

@@ -2,8 +2,9 @@
 
 Each source branch first aggregates its claim rows per (state, code) — a
 partial, map-side aggregate, so a hot code such as a common device is
-combined inside every task before the shuffle — and only then joins the small
-code-to-condition pairs on the code.  The join is an equi-join whose small
+combined inside every task before the shuffle — and only then joins the
+small registry (or code-to-condition pairs) on the code, reading the
+aggregate once.  The join is an equi-join whose small
 side Spark may broadcast after checking its size at run time (AQE), with a
 sort-merge join beyond that size.  A code may count for several conditions;
 totals are therefore not additive across conditions.
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caremarket.functions.codes import match_codes_to_conditions
+from caremarket.functions.codes import attach_conditions
 from caremarket.functions.measures import wsum
 from caremarket.sources.registry import DRG_GROUPS, active
 from caremarket.sources.staging import state_rows
@@ -36,8 +37,8 @@ def as_reported(fact: DataFrame) -> DataFrame:
                          else F.col(c) for c in FACT_COLUMNS])
 
 
-def _finish(agg: DataFrame, pairs: DataFrame, source: str, with_providers: bool) -> DataFrame:
-    joined = agg.join(pairs.select("code", *CONDITION_ATTRS), "code")
+def _finish(agg: DataFrame, pairs: DataFrame | None, source: str, with_providers: bool) -> DataFrame:
+    joined = agg if pairs is None else agg.join(pairs.select("code", *CONDITION_ATTRS), "code")
     return joined.select(
         F.lit(source).alias("source"), "state", "code", *CONDITION_ATTRS,
         F.col("benes").cast("bigint").alias("benes"),
@@ -57,8 +58,7 @@ def geo_facts(geo: DataFrame, registry: DataFrame, source: str = "CMS_GEO") -> D
         wsum("services", "avg_allowed").alias("allowed"),
         wsum("services", "avg_payment").alias("payment")))
     reg = active(registry).filter(F.col("has_geo_source"))
-    pairs = match_codes_to_conditions(agg.select("code"), reg)
-    return _finish(agg, pairs, source, with_providers=True)
+    return _finish(attach_conditions(agg, reg, keep=CONDITION_ATTRS), None, source, with_providers=True)
 
 
 def dme_facts(dme: DataFrame, registry: DataFrame, source: str = "CMS_DME") -> DataFrame:
@@ -84,8 +84,8 @@ def outpatient_facts(hospital: DataFrame, registry: DataFrame,
         wsum("services", "avg_payment").alias("payment")))
     reg = active(registry).filter(F.col("has_hospital_source"))
     extra = "apc_list" if "apc_list" in reg.columns else None
-    pairs = match_codes_to_conditions(agg.select("code"), reg, extra_list=extra)
-    return _finish(agg, pairs, source, with_providers=False)
+    matched = attach_conditions(agg, reg, extra_list=extra, keep=CONDITION_ATTRS)
+    return _finish(matched, None, source, with_providers=False)
 
 
 def inpatient_facts(hospital: DataFrame, registry: DataFrame,
