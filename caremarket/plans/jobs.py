@@ -10,6 +10,7 @@ manifest: one row per table written, with its row count.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,21 @@ def _manifest(spark: SparkSession, out: str, names: list[str]) -> DataFrame:
 
 
 def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame], run_id: str,
-               sort_by: dict[str, list[str]] | None = None) -> DataFrame:
+               sort_by: dict[str, list[str]] | None = None, parallel: int = 8) -> DataFrame:
+    """Write independent report tables, ``parallel`` Spark jobs at a time.
+
+    The tables are small aggregates, so one job alone leaves most of the
+    cluster idle; submitting several from driver threads lets the scheduler
+    run them side by side.  Every table still goes to its own new version
+    folder, so a failed write leaves the others committed and a rerun writes
+    a complete new run.
+    """
     sort_by = sort_by or {}
-    for name, df in tables.items():
-        publish(df, out, name, run_id, sort_by=sort_by.get(name))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = [pool.submit(publish, df, out, name, run_id, None, sort_by.get(name))
+                   for name, df in tables.items()]
+        for f in futures:
+            f.result()
     return _manifest(spark, out, list(tables))
 
 
