@@ -61,3 +61,18 @@ def requests(spark, rows=None):
     rows = SEED_REQUESTS if rows is None else rows
     conv = [r[:-1] + (datetime.fromisoformat(r[-1]),) for r in rows]
     return spark.createDataFrame(conv, RAW_SCHEMAS["condition_requests"])
+
+
+def scan_columns(df) -> list[list[str]]:
+    """Columns each Parquet scan of ``df``'s physical plan reads (the plan's
+    text shortens ReadSchema, so the scan nodes are asked directly)."""
+    out = []
+    todo = [df._jdf.queryExecution().sparkPlan()]
+    while todo:
+        node = todo.pop()
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            out.append(list(node.requiredSchema().fieldNames()))
+        children = node.children().iterator()
+        while children.hasNext():
+            todo.append(children.next())
+    return out

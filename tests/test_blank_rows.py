@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caremarket.plans import queries as q
 from caremarket.plans.context import Warehouse
 from caremarket.sources.tables import RAW_SCHEMAS
+from helpers import scan_columns
 
 PADDED = ["geo_services", "dme_referrals", "inpatient_drg", "outpatient_apc"]
 REPORTS = ["opportunity_score", "condition_states", "service_kpis", "state_market", "dme_kpis",
@@ -57,6 +58,9 @@ def test_staging_reports_drop_blank_rows(spark, stores):
 
 def test_shared_staging_reads_only_needed_columns(spark, stores):
     base, _ = stores
-    plan = q.dme_kpis(spark, base)._jdf.queryExecution().executedPlan().toString()
     # The equipment table has 27 columns; its KPIs need a handful of them.
-    assert "Rfrg_Prvdr_Crdntls" not in plan and "Rfrg_Prvdr_Zip5" not in plan
+    scans = scan_columns(q.dme_kpis(spark, base))
+    assert scans and all("Rfrg_Prvdr_Zip5" not in r and len(r) <= 8 for r in scans), scans
+    # The geography table has 15 columns; national lung-test totals need 8.
+    scans = scan_columns(q.service_kpis(spark, base))
+    assert scans and all(len(r) <= 8 for r in scans), scans

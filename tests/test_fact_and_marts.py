@@ -106,7 +106,12 @@ def test_fact_plan_has_no_python_or_nested_loop(spark, data_root):
 
 
 def test_scan_prunes_columns(spark, data_root):
-    w = Warehouse(spark, os.path.join(data_root, "sf0.001"))
     from caremarket.operators import copd
-    plan = _plan(copd.dme_kpis(w.dme))
-    assert "Rfrg_Prvdr_Crdntls" not in plan.split("ReadSchema")[1].split("\n")[0]
+    from caremarket.sources import staging
+    from helpers import scan_columns
+    w = Warehouse(spark, os.path.join(data_root, "sf0.001"))
+    (read,) = scan_columns(copd.dme_kpis(w.dme))
+    assert "Rfrg_Prvdr_Crdntls" not in read and len(read) <= 8
+    # The staging report's blank-row test needs every column of the table.
+    (every,) = scan_columns(staging.stage_dme_referrals(w.raw["dme_referrals"]).select("code"))
+    assert len(every) == 27
