@@ -52,12 +52,20 @@ def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame], run_
     a complete new run.
     """
     sort_by = sort_by or {}
+    _publish_all(out, run_id, {name: (df, None, sort_by.get(name)) for name, df in tables.items()},
+                 parallel)
+    return _manifest(spark, out, list(tables))
+
+
+def _publish_all(out: str, run_id: str,
+                 tables: dict[str, tuple[DataFrame, list[str] | None, list[str] | None]],
+                 parallel: int = 8) -> None:
+    """Publish independent tables, (frame, partition_by, sort_by) each, from driver threads."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        futures = [pool.submit(publish, df, out, name, run_id, None, sort_by.get(name))
-                   for name, df in tables.items()]
+        futures = [pool.submit(publish, df, out, name, run_id, part, sort)
+                   for name, (df, part, sort) in tables.items()]
         for f in futures:
             f.result()
-    return _manifest(spark, out, list(tables))
 
 
 def build_unified_fact(spark: SparkSession, base: str, out: str,
@@ -72,13 +80,14 @@ def build_unified_fact(spark: SparkSession, base: str, out: str,
     raw = RawTables(spark, base)
     stored_registry = read_latest(spark, out, "dim_condition_registry")
     registry = register_conditions(raw["condition_requests"], stored_registry)
-    publish(registry.select(*REGISTRY_COLUMNS), out, "dim_condition_registry", run_id)
-    publish(staging.stage_geo_services(raw["geo_services"]), out, "stg_geo_services", run_id,
-            partition_by=["geo_level"], sort_by=["code"])
-    publish(staging.stage_dme_referrals(raw["dme_referrals"]), out, "stg_dme_referrals", run_id,
-            sort_by=["code"])
-    publish(staging.stage_hospital_claims(raw["inpatient_drg"], raw["outpatient_apc"]), out,
-            "stg_hospital_claims", run_id, partition_by=["setting"], sort_by=["group_code"])
+    # The registry and the three staged tables are independent: written side by side.
+    _publish_all(out, run_id, {
+        "dim_condition_registry": (registry.select(*REGISTRY_COLUMNS), None, None),
+        "stg_geo_services": (staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code"]),
+        "stg_dme_referrals": (staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code"]),
+        "stg_hospital_claims": (staging.stage_hospital_claims(raw["inpatient_drg"], raw["outpatient_apc"]),
+                                ["setting"], ["group_code"]),
+    })
     fact = unified_fact(read_latest(spark, out, "stg_geo_services"),
                         read_latest(spark, out, "stg_dme_referrals"),
                         read_latest(spark, out, "stg_hospital_claims"),
