@@ -80,3 +80,40 @@ def test_reports_from_store_equal_reports_from_raw(spark, data_root, scratch):
     assert a == b and a
     plan = copd.service_kpis(stored.geo_national)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(geo_level" in plan and "PushedFilters" in plan
+
+
+def test_new_registry_row_reaches_every_mart(spark, data_root, scratch):
+    """Adding a disease is adding a request row: it shows up in every condition mart."""
+    import shutil
+    from datetime import datetime
+    from caremarket.sources.tables import RAW_SCHEMAS
+    base = os.path.join(data_root, "sf0.001")
+    copy = os.path.join(scratch, "raw")
+    os.makedirs(copy)
+    for name in os.listdir(base):
+        if name != "condition_requests.parquet":
+            shutil.copy(os.path.join(base, name), os.path.join(copy, name))
+    # Made up for the test: a condition covering the two common office-visit codes.
+    new = spark.createDataFrame(
+        [("Made Up Condition", 3, "Test System", "Test Target", '["Z99"]', "99213", "99214", "[]",
+          None, 0, 0, 0.05, 0, datetime(2030, 1, 1))], RAW_SCHEMAS["condition_requests"])
+    requests = spark.read.parquet(os.path.join(base, "condition_requests.parquet"))
+    requests.select(*new.columns).unionByName(new).coalesce(1).write.parquet(
+        os.path.join(copy, "condition_requests.parquet"))
+
+    out = os.path.join(scratch, "store")
+    jobs.build_unified_fact(spark, base, out)
+    jobs.refresh_condition_marts(spark, base, out)
+    conditions_before = spark.table("executive_kpis").collect()[0]["conditions"]
+
+    jobs.build_unified_fact(spark, copy, out)
+    fact = read_latest(spark, out, "fact_condition_utilization")
+    jobs.refresh_condition_marts(spark, copy, out)
+    assert spark.table("executive_kpis").collect()[0]["conditions"] == conditions_before + 1
+    for mart in ["opportunity_score", "condition_national_summary", "condition_source_breakdown",
+                 "condition_hcpcs_detail", "condition_state_breakdown", "top_states_by_condition"]:
+        assert spark.table(mart).where(F.col("condition_name") == "Made Up Condition").count() > 0, mart
+    # Its rows are exactly the State rows of its two codes.
+    mine = fact.where(F.col("condition_name") == "Made Up Condition")
+    assert {r["code"] for r in mine.select("code").distinct().collect()} <= {"99213", "99214"}
+    assert {r["source"] for r in mine.select("source").distinct().collect()} == {"CMS_GEO"}
