@@ -10,6 +10,7 @@ manifest: one row per table written, with its row count.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -323,6 +324,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _cut_all(builders: dict[str, Callable[[], DataFrame]], parallel: int = 8) -> dict[str, DataFrame]:
+    """Build and checkpoint independent marts from driver threads, so their
+    small jobs run side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(builders)))) as pool:
+        futures = {name: pool.submit(lambda b=b: _cut(b())) for name, b in builders.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def narratives(spark, fact, signals, clusters, dyn, geography, geo, hcpcs) -> DataFrame:
     """Every one-row narrative over the specialty marts.
 
@@ -331,18 +340,26 @@ def narratives(spark, fact, signals, clusters, dyn, geography, geo, hcpcs) -> Da
     reports that pick facts from them.
     """
     checkpoint_dir(spark)
-    activity = _cut(sp.specialty_activity(fact))
-    intensity = _cut(sp.economic_intensity(activity))
-    matrix = _cut(sp.opportunity_matrix(sp.cluster_score(spark, fact, signals, clusters, dyn)))
-    proxy = _cut(sp.monitoring_proxy(fact, signals, clusters))
-    fit = _cut(sp.interaction_model_fit(proxy))
-    gk = _cut(sp.gatekeepers(spark, dyn, signals, clusters))
-    geo_opp = _cut(sp.geographic_opportunity(fact, geography))
-    drugs = _cut(sp.drug_intensity(fact, signals))
-    refill = _cut(sp.refill_velocity(geo, dims.code_master(hcpcs)))
-    split = _cut(sp.site_of_care_split(fact))
-    mon = _cut(sp.monitoring_intensity(fact, signals))
-    concentration = _cut(sp.market_concentration(dyn, signals))
+    first = _cut_all({
+        "activity": lambda: sp.specialty_activity(fact),
+        "matrix": lambda: sp.opportunity_matrix(sp.cluster_score(spark, fact, signals, clusters, dyn)),
+        "proxy": lambda: sp.monitoring_proxy(fact, signals, clusters),
+        "gk": lambda: sp.gatekeepers(spark, dyn, signals, clusters),
+        "geo_opp": lambda: sp.geographic_opportunity(fact, geography),
+        "drugs": lambda: sp.drug_intensity(fact, signals),
+        "refill": lambda: sp.refill_velocity(geo, dims.code_master(hcpcs)),
+        "split": lambda: sp.site_of_care_split(fact),
+        "mon": lambda: sp.monitoring_intensity(fact, signals),
+        "concentration": lambda: sp.market_concentration(dyn, signals),
+    })
+    second = _cut_all({
+        "intensity": lambda: sp.economic_intensity(first["activity"]),
+        "fit": lambda: sp.interaction_model_fit(first["proxy"]),
+    })
+    activity, matrix, proxy, gk = first["activity"], first["matrix"], first["proxy"], first["gk"]
+    geo_opp, drugs, refill, split = first["geo_opp"], first["drugs"], first["refill"], first["split"]
+    mon, concentration = first["mon"], first["concentration"]
+    intensity, fit = second["intensity"], second["fit"]
     return rp.specialty_narratives(
         rp.market_overview(matrix, fit),
         rp.monitoring_insight(mon, proxy),
