@@ -255,11 +255,12 @@ def specialty_analytics_build(spark: SparkSession, base: str, out: str,
     geo = staging.stage_geo_services(raw["geo_services"])
     publish(geo, out, "stg_geo_services_spec", run_id, partition_by=["geo_level"], sort_by=["code"])
     geo = read_latest(spark, out, "stg_geo_services_spec")
-    publish(dims.procedure_signals(raw["hcpcs_codes"]), out, "dim_procedure_signal", run_id)
-    publish(dims.diagnosis_clusters(raw["icd10_codes"]), out, "dim_diagnosis_cluster", run_id)
-    publish(dims.geography_dim(raw["gpci_localities"]), out, "dim_state_geography", run_id)
-    publish(sp.specialty_fact(geo), out, "fact_specialty_utilization", run_id,
-            sort_by=["specialty", "code"])
+    _publish_all(out, run_id, {
+        "dim_procedure_signal": (dims.procedure_signals(raw["hcpcs_codes"]), None, None),
+        "dim_diagnosis_cluster": (dims.diagnosis_clusters(raw["icd10_codes"]), None, None),
+        "dim_state_geography": (dims.geography_dim(raw["gpci_localities"]), None, None),
+        "fact_specialty_utilization": (sp.specialty_fact(geo), None, ["specialty", "code"]),
+    })
     signals = read_latest(spark, out, "dim_procedure_signal")
     clusters = read_latest(spark, out, "dim_diagnosis_cluster")
     geography = read_latest(spark, out, "dim_state_geography")
