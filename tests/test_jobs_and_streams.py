@@ -117,3 +117,38 @@ def test_new_registry_row_reaches_every_mart(spark, data_root, scratch):
     mine = fact.where(F.col("condition_name") == "Made Up Condition")
     assert {r["code"] for r in mine.select("code").distinct().collect()} <= {"99213", "99214"}
     assert {r["source"] for r in mine.select("source").distinct().collect()} == {"CMS_GEO"}
+
+
+def _same_rows(a, b):
+    import math
+    ra = sorted((tuple(r) for r in a.collect()), key=repr)
+    rb = sorted((tuple(r) for r in b.collect()), key=repr)
+    assert len(ra) == len(rb) and ra
+    for x, y in zip(ra, rb):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9), (x, y)
+            else:
+                assert u == v, (x, y)
+
+
+def test_study_jobs_write_the_reports(spark, data_root, scratch):
+    """Each whole-study job stores the same tables the standalone reports return."""
+    from caremarket.plans import queries as q
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "store")
+    jobs.copd_market_study(spark, base, out)
+    jobs.sleep_market_study(spark, base, out)
+    jobs.specialty_analytics_build(spark, base, out)
+    pairs = {"copd_state_market": q.state_market, "copd_dme_kpis": q.dme_kpis,
+             "copd_market_stack": q.market_stack, "copd_visit_complexity": q.visit_complexity,
+             "copd_composite_state_tier": q.composite_state_tier, "copd_findings": q.copd_findings,
+             "sleep_device_billing": q.device_billing, "sleep_combined_market": q.combined_market,
+             "sleep_referring_specialties": q.referring_specialties,
+             "sleep_diagnostic_breakdown": q.diagnostic_breakdown,
+             "specialty_activity_summary": q.specialty_activity,
+             "specialty_market_concentration": q.market_concentration,
+             "global_opportunity_matrix": q.opportunity_matrix}
+    for table, report in pairs.items():
+        want = report(spark, base)
+        _same_rows(read_latest(spark, out, table).select(*want.columns), want)
