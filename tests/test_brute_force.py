@@ -77,3 +77,24 @@ def test_icd_coverage_lists_sorted_codes(spark):
            for r in sp.icd_coverage(clusters).collect()}
     assert got[("Oncology", "Oncology")] == (4, "C1, C18, C181, C50")
     assert got[("Other Chronic / Clinical", "General Medicine")] == (3, "A00, A009, B99")
+
+
+def test_profile_equals_brute_force(spark):
+    from datetime import datetime
+    from caremarket.operators.quality import profile_table
+    rows = [("b", 9, 0.0, datetime(2024, 1, 2)), ("", 10, -0.0, None), (None, None, None, None),
+            ("b", 10, 2.5, datetime(2023, 12, 31)), ("a", -1, None, datetime(2024, 1, 2)),
+            ("A", 100, 2.5, datetime(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "t string, n bigint, x double, ts timestamp")
+    got = {r["column_name"]: r for r in profile_table(df).collect()}
+    for i, name in enumerate(df.columns):
+        values = [r[i] for r in rows if r[i] is not None]
+        want_min, want_max = min(values), max(values)
+        r = got[name]
+        assert r["rows"] == len(rows) and r["nulls"] == len(rows) - len(values), name
+        assert r["distinct"] == len(set(values)), name
+        parse = {"t": str, "n": int, "x": float, "ts": datetime.fromisoformat}[name]
+        assert parse(r["min"]) == want_min and parse(r["max"]) == want_max, name
+    assert got["n"]["min"] == "-1" and got["n"]["max"] == "100"
+    assert got["t"]["min"] == "" and got["t"]["max"] == "b"
+    assert [r["column_name"] for r in profile_table(df).collect()] == df.columns
