@@ -25,8 +25,7 @@ OUTPUTS = ("valid", "invalid")
 
 
 def _verdicts(batch: DataFrame) -> DataFrame:
-    v = validate_contacts(batch)
-    return v.join(batch.select("contact_id", "received_at"), "contact_id")
+    return validate_contacts(batch, keep=["received_at"])
 
 
 def _writer(out: str):
