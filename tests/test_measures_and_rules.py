@@ -152,3 +152,20 @@ def test_contact_checks(spark):
     assert got == {1: ("valid", None), 2: ("invalid", "email"), 3: ("invalid", "email"),
                    4: ("invalid", "phone"), 5: ("valid", None), 6: ("invalid", "consent"),
                    7: ("invalid", "email")}
+
+
+def test_contact_checks_keep_columns_one_row_per_submission(spark):
+    from datetime import datetime
+    from caremarket.operators.quality import validate_contacts
+    # Made-up submissions for the test: contact 1 is sent twice, first invalid, then valid.
+    rows = [(1, "bad", "+1", "yes", datetime(2024, 1, 1)), (1, "a@b.co", "+1", "yes", datetime(2024, 1, 2)),
+            (2, "c@d.org", "", "no", datetime(2024, 1, 3))]
+    df = spark.createDataFrame(rows, "contact_id bigint, email_address string, phone_number string, "
+                                     "consent_acknowledged string, received_at timestamp")
+    for c in ("first_name", "last_name", "organization", "purpose_of_visit"):
+        df = df.withColumn(c, F.lit("x"))
+    got = validate_contacts(df, keep=["received_at"]).collect()
+    assert len(got) == len(rows)
+    assert sorted((r["contact_id"], r["received_at"].day, r["status"]) for r in got) == \
+        [(1, 1, "invalid"), (1, 2, "valid"), (2, 3, "invalid")]
+    assert validate_contacts(df).columns == ["contact_id", "status", "reason", "profile"]
