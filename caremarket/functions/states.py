@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caremarket.functions.measures import clean, col
+from caremarket.functions.measures import clean
 
 # Postal code, two-digit FIPS code and name of the 50 states, DC, Puerto Rico,
 # Guam and the U.S. Virgin Islands (public Census FIPS assignments).
@@ -37,14 +37,6 @@ STATES: list[tuple[str, str, str]] = [
     ("PR", "72", "Puerto Rico"), ("VI", "78", "Virgin Islands"),
 ]
 
-# Other spellings of names seen in public files.
-NAME_ALIASES: dict[str, str] = {
-    "U.S. VIRGIN ISLANDS": "VI",
-    "US VIRGIN ISLANDS": "VI",
-    "WASHINGTON DC": "DC",
-    "WASHINGTON, DC": "DC",
-}
-
 
 def _pairs() -> dict[str, str]:
     out: dict[str, str] = {}
@@ -52,7 +44,6 @@ def _pairs() -> dict[str, str]:
         out[postal] = postal
         out[fips] = postal
         out[name.upper()] = postal
-    out.update(NAME_ALIASES)
     return out
 
 
@@ -94,26 +85,21 @@ def state_crosswalk(tables: dict[str, DataFrame]) -> DataFrame:
 
     ``tables`` maps a raw table name to its DataFrame; the columns read are
     those of ``STATE_KEY_COLUMNS``.  The keys are de-duplicated before the
-    lookup (a partial aggregate per column), so the shuffle carries at most one
+    lookup (one scan and one partial aggregate per table), so the shuffle carries at most one
     row per key and partition.
     """
     keys = None
     for name, df in tables.items():
-        for c in STATE_KEY_COLUMNS.get(name, []):
-            if c not in df.columns:
-                continue
-            part = df
-            if name == "geo_services":
-                part = df.filter(F.lower(F.trim(F.col("Rndrng_Prvdr_Geo_Lvl"))) != "national")
-            part = part.select(clean(c).alias("state_key")).where("state_key IS NOT NULL").distinct()
-            keys = part if keys is None else keys.unionByName(part)
+        found = [clean(c) for c in STATE_KEY_COLUMNS.get(name, []) if c in df.columns]
+        if not found:
+            continue
+        if name == "geo_services":
+            df = df.filter(F.lower(F.trim(F.col("Rndrng_Prvdr_Geo_Lvl"))) != "national")
+        part = df.select(F.explode(F.array(*found)).alias("state_key")).where("state_key IS NOT NULL").distinct()
+        keys = part if keys is None else keys.unionByName(part)
     if keys is None:
         raise ValueError("no table with a state column was given")
     return (keys.distinct()
             .select("state_key",
                     to_postal("state_key").alias("state"),
                     known_postal("state_key").isNotNull().alias("known")))
-
-
-def postal_col(c: Column | str) -> Column:
-    return to_postal(col(c))

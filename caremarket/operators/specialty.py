@@ -76,11 +76,16 @@ def specialty_fact(geo: DataFrame) -> DataFrame:
                       "allowed", "payment")
 
 
+def _total(column: str):
+    """Sum of a double column that doesn't depend on the order of its rows."""
+    return F.sum(F.col(column).cast("decimal(38,6)")).cast("double")
+
+
 def _per_code(fact: DataFrame) -> DataFrame:
     """Fact summed per code and specialty, with the number of fact rows."""
     return fact.groupBy("code", "specialty", "domain").agg(
-        F.sum("benes").alias("benes"), F.sum("services").alias("services"),
-        F.sum("allowed").alias("allowed"), F.sum("payment").alias("payment"),
+        F.sum("benes").alias("benes"), _total("services").alias("services"),
+        _total("allowed").alias("allowed"), _total("payment").alias("payment"),
         F.count(F.lit(1)).alias("rows"))
 
 
@@ -182,7 +187,7 @@ def geographic_opportunity(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """Per state, cost tier, MAC, specialty and domain: patients, spend and GPCI-adjusted spend."""
     g = geography.select("state", "cost_tier", "mac", "gpci")
     per = fact.groupBy("state", "specialty", "domain").agg(
-        F.sum("benes").cast("bigint").alias("benes"), F.sum("payment").alias("spend"))
+        F.sum("benes").cast("bigint").alias("benes"), _total("payment").alias("spend"))
     j = per.join(g, "state", "left")
     return j.select("state", "cost_tier", "mac", "specialty", "domain", "benes", "spend",
                     rnd(ratio("spend", "benes"), 2).alias("spend_per_patient"),
@@ -356,7 +361,9 @@ def cluster_score(spark, fact: DataFrame, signals: DataFrame, clusters: DataFram
         .withColumn("_dom", ratio("_dr", "_r")))
 
     def tile(c):
-        w = Window.orderBy(F.col(c).asc_nulls_first())
+        # equal values are told apart by name, so a tile never depends on partitioning
+        ties = [] if scale == "percent_rank" else ["disease_state", "body_system", "specialty", "domain"]
+        w = Window.orderBy(F.col(c).asc_nulls_first(), *ties)
         if scale == "percent_rank":
             return F.percent_rank().over(w) * F.lit(100.0)
         return F.ntile(100).over(w).cast("double")

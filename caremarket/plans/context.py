@@ -8,6 +8,7 @@ a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -15,41 +16,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caremarket.operators import dimensions as dims
 from caremarket.operators.facts import unified_fact
+from caremarket.plans.store import new_run_id, publish, read_latest
+from caremarket.session import checkpoint_dir, folder_version
 from caremarket.sources import staging
 from caremarket.sources.registry import register_conditions
 from caremarket.sources.tables import RawTables
 
 
-_OPEN: dict[tuple[int, str], "Warehouse"] = {}
+# How each claim table is staged, partitioned and sorted.
+STAGED = {
+    "stg_geo_services": (lambda raw: staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code"]),
+    "stg_dme_referrals": (lambda raw: staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code"]),
+    "stg_hospital_claims": (lambda raw: staging.stage_hospital_claims(raw["inpatient_drg"], raw["outpatient_apc"]),
+                            ["setting"], ["group_code"]),
+}
+
+_OPEN: dict[tuple[str, str], "Warehouse"] = {}
 
 
 class Warehouse:
     @classmethod
     def of(cls, spark: SparkSession, base: str) -> "Warehouse":
-        """The session's warehouse over ``base``, built once and shared by reports.
+        """The session's warehouse over ``base``, shared by its reports.
 
-        Its aggregated facts are kept in memory (spilling to disk), so a
-        second report over the same store reuses them, the way marts are
-        materialised once and read many times.  Call ``release`` after the
-        raw files change.
+        Claim tables are staged once per version of the raw files, typed and
+        sorted by code, under the checkpoint folder, and reports read that: a
+        code or level filter reaches the scan. Aggregated facts are kept in
+        memory (spilling to disk). When a raw file changes, the next report
+        stages and aggregates anew.
         """
-        key = (id(spark), base.rstrip("/"))
-        if key not in _OPEN:
-            _OPEN[key] = cls(spark, base)
+        key = (spark.sparkContext.applicationId, base.rstrip("/"))
+        version = folder_version(spark, base)
+        if key not in _OPEN or _OPEN[key].version != version:
+            cls.release(spark, base)
+            tag = hashlib.sha1(f"{key[1]}\n{version}".encode()).hexdigest()[:16]
+            _OPEN[key] = cls(spark, base, f"{checkpoint_dir(spark).rstrip('/')}/staged/{tag}", version)
         return _OPEN[key]
 
     @classmethod
     def release(cls, spark: SparkSession, base: str) -> None:
-        w = _OPEN.pop((id(spark), base.rstrip("/")), None)
+        w = _OPEN.pop((spark.sparkContext.applicationId, base.rstrip("/")), None)
         if w is not None:
             for name in ("registry", "fact", "spec_fact"):
                 if name in w.__dict__:
                     w.__dict__[name].unpersist()
 
-    def __init__(self, spark: SparkSession, base: str, store: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, store: str | None = None, version: str | None = None):
         self.spark = spark
         self.base = base
         self.store = store
+        self.version = version  # of the raw files, where this warehouse fills its own store
         self.raw = RawTables(spark, base)
         self._settings: dict = {}
 
@@ -67,8 +83,12 @@ class Warehouse:
     def _stored(self, name: str) -> DataFrame | None:
         if self.store is None:
             return None
-        from caremarket.plans.store import read_latest
-        return read_latest(self.spark, self.store, name)
+        stored = read_latest(self.spark, self.store, name)
+        if stored is None and self.version is not None and name in STAGED:
+            stage, partition_by, sort_by = STAGED[name]
+            publish(stage(self.raw), self.store, name, new_run_id(), partition_by, sort_by)
+            stored = read_latest(self.spark, self.store, name)
+        return stored
 
     # staged inputs: reports reach these only through a level or code filter,
     # so blank raw rows need no separate test and scans keep column pruning

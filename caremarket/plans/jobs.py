@@ -69,6 +69,15 @@ def _publish_all(out: str, run_id: str,
             f.result()
 
 
+def merge_registry(spark: SparkSession, base: str, out: str, run_id: str | None = None) -> DataFrame:
+    """Merge the condition requests into the stored registry, insert-if-new; writes only when names are new."""
+    stored = read_latest(spark, out, "dim_condition_registry")
+    merged = register_conditions(RawTables(spark, base)["condition_requests"], stored).select(*REGISTRY_COLUMNS)
+    if stored is None or merged.count() > stored.count():
+        publish(merged, out, "dim_condition_registry", run_id or new_run_id())
+    return read_latest(spark, out, "dim_condition_registry")
+
+
 def build_unified_fact(spark: SparkSession, base: str, out: str,
                        run_id: str | None = None) -> DataFrame:
     """Stage the claim tables, merge the registry, match codes and write the fact.

@@ -18,7 +18,7 @@ from caremarket.operators import copd, marts, sleep
 from caremarket.operators import quality, specialty as sp
 from caremarket.operators import reports as rp
 from caremarket.plans.context import Warehouse
-from caremarket.sources import staging
+from caremarket.sources import ontology, staging
 from caremarket.sources.registry import REGISTRY_COLUMNS
 
 
@@ -42,7 +42,9 @@ def stage_hospital_claims(spark: SparkSession, base: str) -> DataFrame:
 
 
 def register_conditions(spark: SparkSession, base: str) -> DataFrame:
-    return _w(spark, base).registry.select(*REGISTRY_COLUMNS)
+    """The stored registry after new condition names are merged in."""
+    from caremarket.plans import jobs
+    return jobs.merge_registry(spark, base, jobs.store_root(spark, base)).select(*REGISTRY_COLUMNS)
 
 
 def state_crosswalk(spark: SparkSession, base: str) -> DataFrame:
@@ -243,12 +245,8 @@ def pricing_inefficiency(spark: SparkSession, base: str) -> DataFrame:
     return copd.pricing_inefficiency(_w(spark, base).geo_national)
 
 
-LUNG_TEST_ROLES = {"94010": "Screening spirometry", "94060": "Bronchodilator response",
-                   "94726": "Lung volumes (plethysmography)", "94729": "Diffusing capacity"}
-
-
 def clinical_density(spark: SparkSession, base: str) -> DataFrame:
-    return copd.clinical_density(_w(spark, base).geo_national, LUNG_TEST_ROLES)
+    return copd.clinical_density(_w(spark, base).geo_national)
 
 
 def state_market(spark: SparkSession, base: str) -> DataFrame:
@@ -322,14 +320,8 @@ def rural_burden(spark: SparkSession, base: str) -> DataFrame:
     return copd.rural_burden(_w(spark, base).dme)
 
 
-OXYGEN_CHANNELS = {"Pulmonary Disease": "Pulmonology practice",
-                   "Internal Medicine": "Primary care", "Family Practice": "Primary care",
-                   "Nurse Practitioner": "Advanced practice",
-                   "Physician Assistant": "Advanced practice"}
-
-
 def referral_channels(spark: SparkSession, base: str) -> DataFrame:
-    return copd.referral_channels(_w(spark, base).dme, OXYGEN_CHANNELS)
+    return copd.referral_channels(_w(spark, base).dme)
 
 
 def core_specialty_share(spark: SparkSession, base: str) -> DataFrame:
@@ -589,6 +581,30 @@ def profile_table(spark: SparkSession, base: str, table: str = "geo_services") -
     return quality.profile_table(_w(spark, base).raw[table])
 
 
+def profile_dme_referrals(spark: SparkSession, base: str) -> DataFrame:
+    return profile_table(spark, base, "dme_referrals")
+
+
+def profile_providers(spark: SparkSession, base: str) -> DataFrame:
+    return profile_table(spark, base, "providers")
+
+
+def profile_contacts(spark: SparkSession, base: str) -> DataFrame:
+    return profile_table(spark, base, "contacts")
+
+
+def ontology_classes(spark: SparkSession, base: str) -> DataFrame:
+    return ontology.ontology_classes(_w(spark, base).raw["ontology"])
+
+
+def ontology_relationships(spark: SparkSession, base: str) -> DataFrame:
+    return ontology.ontology_relationships(_w(spark, base).raw["ontology"])
+
+
+def explore_concept(spark: SparkSession, base: str, term: str | None = None) -> DataFrame:
+    return ontology.explore_concept(_w(spark, base).raw["ontology"], term)
+
+
 def relationship_audit(spark: SparkSession, base: str) -> DataFrame:
     w = _w(spark, base)
     names = {t for e in quality.EDGES for t in (e[1], e[3])}
@@ -596,8 +612,11 @@ def relationship_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_provenance(spark: SparkSession, base: str) -> DataFrame:
-    from caremarket.sources.provenance import record_provenance as rec
-    return rec(_w(spark, base).raw["provenance_log"])
+    """The stored provenance log after its new entries are appended."""
+    from caremarket.plans import jobs
+    from caremarket.sources.provenance import append_provenance
+    log = _w(spark, base).raw["provenance_log"]
+    return append_provenance(spark, log, f"{jobs.store_root(spark, base)}/provenance/log")
 
 
 def query_preview(spark: SparkSession, base: str,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from caremarket.functions.states import NAME_ALIASES, STATES
+from caremarket.functions.states import STATES
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
@@ -48,7 +48,6 @@ def _state_values() -> str:
         pairs[postal] = postal
         pairs[fips] = postal
         pairs[name.upper()] = postal
-    pairs.update(NAME_ALIASES)
     return ", ".join(f"('{k.replace(chr(39), chr(39) * 2)}', '{v}')" for k, v in pairs.items())
 
 

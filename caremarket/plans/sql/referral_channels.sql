@@ -7,7 +7,5 @@ per AS (
 ),
 tot AS (SELECT sum(allowed) AS a FROM per)
 SELECT specialty, months, allowed, round_half(100.0 * allowed / nullif(tot.a, 0), 2) AS share_pct, referrers,
-  CAST(rank() OVER (ORDER BY allowed DESC NULLS LAST) AS INTEGER) AS rank, CASE specialty WHEN 'Family Practice' THEN 'Primary care' WHEN 'Internal Medicine' THEN 'Primary care'
-    WHEN 'Nurse Practitioner' THEN 'Advanced practice' WHEN 'Physician Assistant' THEN 'Advanced practice'
-    WHEN 'Pulmonary Disease' THEN 'Pulmonology practice' END AS label
+  CAST(rank() OVER (ORDER BY allowed DESC NULLS LAST) AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS label
 FROM per, tot WHERE specialty IS NOT NULL

@@ -27,9 +27,13 @@ def table_root(root: str, name: str) -> str:
 
 def publish(df: DataFrame, root: str, name: str, run_id: str,
             partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
-    """Write one version of a table; returns its folder."""
+    """Write one version of a table; returns its folder.
+
+    Rows are sorted by the partition columns first: a partitioned write needs
+    that order, and would sort again and lose ``sort_by`` without it.
+    """
     path = f"{table_root(root, name)}/run={run_id}"
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out = df.sortWithinPartitions(*(partition_by or []), *sort_by) if sort_by else df
     w = out.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -67,6 +67,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_version(spark: SparkSession, path: str) -> str:
+    """A text that changes with the names, sizes or times of what a folder holds."""
+    fs, p = _fs(spark, path)
+    found = []
+    for s in fs.listStatus(p):
+        size = fs.getContentSummary(s.getPath()).getLength() if s.isDirectory() else s.getLen()
+        found.append(f"{s.getPath().getName()} {size} {s.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

@@ -140,8 +140,8 @@ def stage_dme_referrals(raw: DataFrame, codes: Iterable[str] | None = None,
 
 
 def stage_hospital_claims(inpatient: DataFrame, outpatient: DataFrame,
-                          drop_blank: bool = True) -> DataFrame:
-    """Inpatient DRG and outpatient APC rows in one hospital layout.
+                          drop_blank: bool = False) -> DataFrame:
+    """Inpatient DRG and outpatient APC rows in one hospital layout, one for each input row.
 
     Inpatient rows take their state from the FIPS column (the ``_St`` column
     is a street address), and discharges stand for both beneficiaries and

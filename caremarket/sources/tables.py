@@ -9,6 +9,7 @@ and ``read_csv_folder`` loads the original CSV drops.
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,20 +136,23 @@ def _csv_entries(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 
 
 def read_csv_folder(spark: SparkSession, folder: str, tenant: str,
-                    schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+                    schemas: dict[str, T.StructType] | None = None,
+                    multi_line: Collection[str] = ()) -> dict[str, DataFrame]:
     """Load a folder of CSV files as one all-text table per file.
 
     Each CSV file (or folder of CSV part files) becomes one table named after
     it.  Every column is text: a table whose name has a declared all-text
     layout is read with it, any other with its header row as text columns;
     nothing is inferred.  Rows blank in every column are dropped; each row is
-    tagged with the tenant and its source file name.
+    tagged with the tenant and its source file name.  Large files are read in
+    parts; a table in ``multi_line`` holds line breaks inside quotes, so each
+    of its files is read by one task.
     """
     schemas = RAW_SCHEMAS if schemas is None else schemas
     out: dict[str, DataFrame] = {}
     for stem, path in _csv_entries(spark, folder):
         reader = (spark.read.option("header", True).option("escape", '"')
-                  .option("multiLine", True).option("mode", "PERMISSIVE"))
+                  .option("multiLine", stem in multi_line).option("mode", "PERMISSIVE"))
         schema = schemas.get(stem)
         if schema is not None and all(isinstance(f.dataType, T.StringType) for f in schema):
             df = reader.schema(schema).csv(path)

@@ -50,12 +50,18 @@ def test_reports_ignore_blank_rows(spark, stores, name):
 
 def test_staging_reports_drop_blank_rows(spark, stores):
     base, padded = stores
-    for name in ["stage_geo_services", "stage_dme_referrals", "stage_hospital_claims"]:
+    for name in ["stage_geo_services", "stage_dme_referrals"]:
         got = getattr(q, name)(spark, padded)
         assert got.count() == getattr(q, name)(spark, base).count()
         assert got.where(F.coalesce(*[F.col(c).cast("string") for c in got.columns]).isNull()).count() == 0
 
 
+def test_hospital_staging_keeps_every_row(spark, stores):
+    _, padded = stores
+    raw = [spark.read.parquet(os.path.join(padded, f"{t}.parquet")).count() for t in ("inpatient_drg", "outpatient_apc")]
+    assert q.stage_hospital_claims(spark, padded).count() == sum(raw)
+
+
 def test_shared_staging_reads_only_needed_columns(spark, stores):
     base, _ = stores
     # The equipment table has 27 columns; its KPIs need a handful of them.
