@@ -151,7 +151,7 @@ def _belongs(block: Block, best: Element) -> bool:
     density = side.link_chars / side.chars
     if side.tag in PARAGRAPH:
         return side.tag in ("h1", "h2", "h3") or density < 0.25 and (side.chars > 80 or density == 0)
-    return side.score >= max(10, 0.2 * best.score)
+    return side.score >= 0.2 * best.score
 
 
 def main_text(html: str | None) -> str:
