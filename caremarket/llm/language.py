@@ -159,9 +159,16 @@ def detect_language(text: Column, model: LanguageModel, spark: SparkSession, tog
 
 
 def fit_on_documents(documents: DataFrame, sample: int = 2000, ranks_path: str | None = None) -> LanguageModel:
-    """Fit on at most ``sample`` documents with a text and a language, chosen by a hash of their text."""
+    """Fit on at most ``sample`` different texts with a language, chosen by a hash of the text.
+
+    Hashes alone are sorted to find the highest one chosen; texts are read
+    again and only chosen ones move. Copies count once.
+    """
     with open(ranks_path or default_ranks(), "rb") as file:
         pieces = vocabulary(read_ranks(file.read()))
-    chosen = (documents.where("lang is not null and text is not null").select("text", "lang")
-              .orderBy(F.xxhash64("text"), "lang").limit(sample))
+    known = (documents.where("lang is not null and text is not null")
+             .select("text", "lang", F.xxhash64("text").alias("code")))
+    last = known.select("code").distinct().orderBy("code").limit(sample).agg(F.max("code")).first()[0]
+    chosen = (known.where(F.col("code") <= F.lit(last).cast("long")).groupBy("code")
+              .agg(F.min(F.struct("lang", "text")).alias("row")).orderBy("code").select("row.text", "row.lang"))
     return fit_languages([tuple(r) for r in chosen.toLocalIterator()], pieces)
