@@ -520,7 +520,8 @@ def cohort_projection(svc: DataFrame, dme: DataFrame, n: int = 10_000, on_dme: f
                       test_price: float = 99.0) -> DataFrame:
     """Lifetime value of a cohort of ``n`` patients, a share ``on_dme`` on oxygen.
 
-    Uses the unrounded rates; money to 0 places.
+    Screening and lung tests are paid once, visits each year, and oxygen over
+    36 months.  Uses the unrounded rates; money to 0 places.
     """
     once, yearly, oxygen = _ltv_terms(test_price)
     r = ltv_rates(svc, dme, rounded=False)
@@ -529,6 +530,10 @@ def cohort_projection(svc: DataFrame, dme: DataFrame, n: int = 10_000, on_dme: f
     y1 = nn * (once + yearly) + ox
     later = nn * yearly + ox
     return r.select(F.lit(n).cast("bigint").alias("cohort"), F.lit(float(on_dme)).alias("on_oxygen"),
+                    rnd(nn * F.lit(test_price), 0).alias("screening"),
+                    rnd(nn * F.col("r94060"), 0).alias("lung_tests"),
+                    rnd(nn * yearly, 0).alias("yearly_visits"),
+                    rnd(F.lit(3.0) * ox, 0).alias("oxygen_36"),
                     rnd(y1, 0).alias("year_1"), rnd(later, 0).alias("later_year"),
                     rnd(y1 + F.lit(2.0) * later, 0).alias("month_36"),
                     rnd(ratio(y1 + F.lit(2.0) * later, nn), 2).alias("per_patient_36"))

@@ -42,6 +42,16 @@ def test_clinical_density_has_no_role_of_its_own(spark):
     assert (got.code, got.services, got.peak_benes, got.density, got.role) == (code, 40, 16, 2.5, None)
 
 
+def test_cohort_amounts_add_up(spark):
+    rates = [("94060", "O", 50), ("99213", "O", 100), ("99214", "O", 130), ("99214", "F", 999)]
+    services = spark.createDataFrame(rates, "code string, place string, avg_allowed int")
+    oxygen = spark.createDataFrame([("E1392", 20)], "code string, avg_allowed int")
+    got = copd.cohort_projection(services, oxygen, n=10, on_dme=0.5, test_price=99.0).first()
+    # visits: 2.2 x 100 + 130 = 350 a patient and year; oxygen: 5 patients x 20 x 36 months
+    assert (got.screening, got.lung_tests, got.yearly_visits, got.oxygen_36) == (990, 500, 3500, 3600)
+    assert got.month_36 == 990 + 500 + 1300 + 3 * 3500 + 3600
+
+
 def test_merging_twice_adds_nothing(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     for report in (queries.register_conditions, queries.record_provenance):
