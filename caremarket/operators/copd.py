@@ -440,10 +440,14 @@ def provider_segments(dme: DataFrame, code: str = "E1392") -> DataFrame:
 
 def market_layers(svc: DataFrame, dme: DataFrame, em_share: float = 0.08) -> DataFrame:
     """Unrounded allowed and submitted of the three layers: tests, attributed visits, equipment."""
-    t = service_kpis(svc).select(F.lit("Diagnostics").alias("layer"), "allowed", "submitted")
-    v = office_visit_layer(svc, em_share).select(F.lit("Office Visits").alias("layer"), "allowed", "submitted")
+    def layer(name: str, codes: Sequence[str], share: float):
+        services = F.when(F.col("code").isin(list(codes)), F.col("services"))
+        return F.struct(F.lit(name).alias("layer"),
+                        *((dsum(services, f"avg_{c}") * F.lit(share)).alias(c) for c in ("allowed", "submitted")))
+    s = _codes(svc, LUNG_TESTS + OFFICE_VISITS).agg(
+        F.array(layer("Diagnostics", LUNG_TESTS, 1.0), layer("Office Visits", OFFICE_VISITS, em_share)).alias("layers"))
     e = dme_kpis(dme).select(F.lit("Equipment").alias("layer"), "allowed", "submitted")
-    return t.unionByName(v).unionByName(e)
+    return s.select(F.inline("layers")).unionByName(e)
 
 
 def market_stack(layers: DataFrame) -> DataFrame:
@@ -473,12 +477,18 @@ def friction_severity(layers: DataFrame) -> DataFrame:
 
 def diagnosis_funnel(svc: DataFrame, share: float = 0.08, prevalence: int = 6_200_000,
                      test_code: str = "94729") -> DataFrame:
-    """Attributed visits per office test, and patients untested against prevalence."""
-    v = office_visit_layer(svc, share).select("visits")
-    tests = svc.where((F.col("code") == test_code) & _office()).agg(
-        F.sum("services").cast("double").alias("tests"))
-    reach = patient_reach(svc).select(F.col("peak_benes").alias("tested"))
-    c = combine_rows(v, tests, reach)
+    """Attributed visits per office test, and patients untested against prevalence.
+
+    Tested patients are the peak beneficiaries of each lung test, added up.
+    """
+    def of(codes: Sequence[str], column: str):
+        return F.when(F.col("code").isin(list(codes)), F.col(column))
+    peaks = F.array_compact(F.array(*[F.max(of([c], "benes")) for c in LUNG_TESTS]))
+    a = _codes(svc, [*LUNG_TESTS, *OFFICE_VISITS, test_code]).agg(
+        (F.sum(of(OFFICE_VISITS, "services")).cast("double") * F.lit(share)).alias("visits"),
+        F.sum(F.when(_office(), of([test_code], "services"))).cast("double").alias("tests"), peaks.alias("peaks"))
+    tested = F.aggregate("peaks", F.lit(0).cast("bigint"), lambda total, peak: total + peak)
+    c = a.select("visits", "tests", F.when(F.size("peaks") > 0, tested).alias("tested"))
     untested = F.lit(prevalence).cast("bigint") - F.col("tested")
     return c.select("visits", "tests", rnd(ratio("visits", "tests"), 1).alias("visits_per_test"),
                     "tested", untested.alias("untested"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caremarket.functions.codes import attach_conditions
 from caremarket.functions.measures import wsum
-from caremarket.sources.registry import DRG_GROUPS, active
+from caremarket.sources.registry import active
 from caremarket.sources.staging import state_rows
 
 FACT_COLUMNS = ["source", "state", "code", "condition_name", "tier", "body_system", "b2b_target",
@@ -83,31 +83,24 @@ def outpatient_facts(hospital: DataFrame, registry: DataFrame,
         wsum("services", "avg_allowed").alias("allowed"),
         wsum("services", "avg_payment").alias("payment")))
     reg = active(registry).filter(F.col("has_hospital_source"))
-    extra = "apc_list" if "apc_list" in reg.columns else None
-    matched = attach_conditions(agg, reg, extra_list=extra, keep=CONDITION_ATTRS)
+    matched = attach_conditions(agg, reg, extra_list="apc_codes", keep=CONDITION_ATTRS)
     return _finish(matched, None, source, with_providers=False)
 
 
 def inpatient_facts(hospital: DataFrame, registry: DataFrame,
-                    groups: dict[str, list[str]] | None = None,
                     source: str = "CMS_HOSPITAL_INPT") -> DataFrame:
-    """Inpatient DRG rows of the conditions' DRG groups (hospital flag on).
+    """Inpatient rows whose DRG is in a hospital-flagged condition's list.
 
     Discharges stand for beneficiaries and services; the average total
     payment is the allowed amount.
     """
-    groups = DRG_GROUPS if groups is None else groups
     ip = hospital.filter(F.col("setting") == "INPATIENT").withColumnRenamed("group_code", "code")
     agg = (ip.groupBy("state", "code").agg(
         F.sum("benes").alias("benes"), F.sum("services").alias("services"),
         wsum("services", "avg_allowed").alias("allowed"),
         wsum("services", "avg_payment").alias("payment")))
     reg = active(registry).filter(F.col("has_hospital_source"))
-    keyed = F.create_map(*[x for k, v in groups.items()
-                           for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
-    pairs = (reg.withColumn("code", F.explode(F.coalesce(
-        F.try_element_at(keyed, F.lower(F.trim("condition_name"))),
-        F.array().cast("array<string>")))))
+    pairs = reg.withColumn("code", F.explode(F.array_distinct("drg_codes")))
     return _finish(agg, pairs, source, with_providers=False)
 
 

@@ -132,10 +132,10 @@ def combined_market(svc: DataFrame, dme: DataFrame, codes: Sequence[str] | None
         F.coalesce(F.sum("benes"), F.lit(0)).cast("bigint").alias("benes"),
         F.sum("months").cast("double").alias("services"))
     parts = tests.unionByName(dev)
-    total = parts.agg(F.sum("allowed").alias("allowed"), F.sum("benes").cast("bigint").alias("benes"),
-                      F.sum("services").alias("services")).select(
-        F.lit("Total").alias("segment"), "allowed", "benes", "services")
-    rows = parts.unionByName(total).withColumn("_t", F.col("segment") == "Total")
+    rows = (parts.rollup("segment").agg(
+        F.sum("allowed").alias("allowed"), F.sum("benes").cast("bigint").alias("benes"),
+        F.sum("services").alias("services"), (F.grouping_id() == 1).alias("_t"))
+        .withColumn("segment", F.when(F.col("_t"), "Total").otherwise(F.col("segment"))))
     whole = F.max(F.when(F.col("_t"), F.col("allowed"))).over(_everything())
     return (rows.select("segment", "allowed", "benes", "services",
                         pct("allowed", whole, 1).alias("share"), "_t")

@@ -13,13 +13,15 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caremarket.operators import copd
 from caremarket.operators import dimensions as dims
 from caremarket.operators.facts import unified_fact
 from caremarket.plans.store import new_run_id, publish, read_latest
 from caremarket.session import checkpoint_dir, folder_version
 from caremarket.sources import staging
-from caremarket.sources.registry import register_conditions
+from caremarket.sources.registry import register_conditions, with_hospital_groups
 from caremarket.sources.tables import RawTables
 
 
@@ -57,7 +59,7 @@ class Warehouse:
     def release(cls, spark: SparkSession, base: str) -> None:
         w = _OPEN.pop((spark.sparkContext.applicationId, base.rstrip("/")), None)
         if w is not None:
-            for name in ("registry", "fact", "spec_fact"):
+            for name in ("registry", "fact", "spec_fact", "lung_services", "oxygen"):
                 if name in w.__dict__:
                     w.__dict__[name].unpersist()
 
@@ -129,7 +131,7 @@ class Warehouse:
         # memory so its small numbering windows run once per report.
         stored = self._stored("dim_condition_registry")
         if stored is not None:
-            return stored.persist()
+            return with_hospital_groups(stored).persist()
         return register_conditions(self.raw["condition_requests"]).persist()
 
     # dimensions
@@ -153,6 +155,19 @@ class Warehouse:
     def master(self) -> DataFrame:
         return dims.code_master(self.raw["hcpcs_codes"])
 
+    # rows of the lung study, for the report that reads them in several ways
+    @cached_property
+    def lung_services(self) -> DataFrame:
+        return (self.geo_national.where(F.col("code").isin(copd.LUNG_TESTS + copd.OFFICE_VISITS))
+                .select("code", "place", "benes", "services", "avg_allowed", "avg_submitted")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
+    @cached_property
+    def oxygen(self) -> DataFrame:
+        return (self.dme.where(F.col("code").isin(copd.OXYGEN))
+                .select("code", "npi", "specialty", "ruca_category", "benes", "claims", "months",
+                        "avg_allowed", "avg_submitted", "avg_payment").persist(StorageLevel.MEMORY_AND_DISK))
+
     # facts
     @cached_property
     def spec_fact(self) -> DataFrame:
@@ -175,7 +190,6 @@ class Warehouse:
         """One registry value of one condition (a study parameter such as the
         COPD office-visit share), read as a scalar from the curated registry;
         ``default`` when the condition is not registered."""
-        from pyspark.sql import functions as F
         key = condition.strip().lower()
         if (condition, column) not in self._settings:
             row = (self.registry.where(F.lower(F.trim("condition_name")) == key)

@@ -2,8 +2,9 @@
 
 Every job reads the raw tables of ``base`` with their declared schemas, writes
 its tables as a new version into the store folder ``out`` (see ``store``) and
-reads them back, so each stage starts from stored files rather than from a
-long lineage, and a lost executor only repeats its own stage.  A job returns a
+reads that version back, so each stage starts from stored files rather than
+from a long lineage, a lost executor only repeats its own stage, and two jobs
+at once never mix their tables.  A job returns a
 manifest: one row per table written, with its row count.
 """
 
@@ -17,13 +18,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caremarket.operators import copd, dashboard as db, dimensions as dims, marts, reports as rp
+from caremarket.operators import copd, dimensions as dims, marts, reports as rp
 from caremarket.operators import sleep, specialty as sp
 from caremarket.operators.facts import unified_fact
-from caremarket.plans.store import new_run_id, publish, read_latest
-from caremarket.session import checkpoint_dir
+from caremarket.plans.store import new_run_id, publish, read_latest, read_run
+from caremarket.session import checkpoint_dir, folder_version
 from caremarket.sources import staging
-from caremarket.sources.registry import REGISTRY_COLUMNS, register_conditions
+from caremarket.sources.registry import register_conditions
 from caremarket.sources.tables import RawTables
 
 
@@ -33,10 +34,10 @@ def store_root(spark: SparkSession, base: str, tenant: str = "default") -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/warehouse/{tag}/{tenant}"
 
 
-def _manifest(spark: SparkSession, out: str, names: list[str]) -> DataFrame:
+def _manifest(spark: SparkSession, out: str, names: list[str], run_id: str) -> DataFrame:
     parts = []
     for n in names:
-        df = read_latest(spark, out, n)
+        df = read_run(spark, out, n, run_id)
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                      .select(F.lit(n).alias("table"), "rows"))
     return reduce(DataFrame.unionByName, parts)
@@ -55,7 +56,7 @@ def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame], run_
     sort_by = sort_by or {}
     _publish_all(out, run_id, {name: (df, None, sort_by.get(name)) for name, df in tables.items()},
                  parallel)
-    return _manifest(spark, out, list(tables))
+    return _manifest(spark, out, list(tables), run_id)
 
 
 def _publish_all(out: str, run_id: str,
@@ -69,10 +70,14 @@ def _publish_all(out: str, run_id: str,
             f.result()
 
 
+# One row for each finished build of the fact: its run and the raw files it read.
+BUILDS = "build_log"
+
+
 def merge_registry(spark: SparkSession, base: str, out: str, run_id: str | None = None) -> DataFrame:
     """Merge the condition requests into the stored registry, insert-if-new; writes only when names are new."""
     stored = read_latest(spark, out, "dim_condition_registry")
-    merged = register_conditions(RawTables(spark, base)["condition_requests"], stored).select(*REGISTRY_COLUMNS)
+    merged = register_conditions(RawTables(spark, base)["condition_requests"], stored)
     if stored is None or merged.count() > stored.count():
         publish(merged, out, "dim_condition_registry", run_id or new_run_id())
     return read_latest(spark, out, "dim_condition_registry")
@@ -84,27 +89,41 @@ def build_unified_fact(spark: SparkSession, base: str, out: str,
 
     The registry is merged insert-if-new into the stored one; staged tables
     are partitioned by level or setting and sorted by code; the fact is
-    computed from the stored staged tables.
+    computed from the stored staged tables.  The version of the raw files is
+    stored last, so a later refresh knows whether the fact is still current.
     """
+    version = folder_version(spark, base)
     run_id = run_id or new_run_id()
     raw = RawTables(spark, base)
     stored_registry = read_latest(spark, out, "dim_condition_registry")
     registry = register_conditions(raw["condition_requests"], stored_registry)
     # The registry and the three staged tables are independent: written side by side.
     _publish_all(out, run_id, {
-        "dim_condition_registry": (registry.select(*REGISTRY_COLUMNS), None, None),
+        "dim_condition_registry": (registry, None, None),
         "stg_geo_services": (staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code"]),
         "stg_dme_referrals": (staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code"]),
         "stg_hospital_claims": (staging.stage_hospital_claims(raw["inpatient_drg"], raw["outpatient_apc"]),
                                 ["setting"], ["group_code"]),
     })
-    fact = unified_fact(read_latest(spark, out, "stg_geo_services"),
-                        read_latest(spark, out, "stg_dme_referrals"),
-                        read_latest(spark, out, "stg_hospital_claims"),
-                        read_latest(spark, out, "dim_condition_registry"))
+    fact = unified_fact(*[read_run(spark, out, name, run_id) for name in (
+        "stg_geo_services", "stg_dme_referrals", "stg_hospital_claims", "dim_condition_registry")])
     publish(fact, out, "fact_condition_utilization", run_id, sort_by=["condition_name", "code"])
+    publish(spark.createDataFrame([(run_id, base, version)], "run_id string, folder string, version string"),
+            out, BUILDS, run_id)
     return _manifest(spark, out, ["dim_condition_registry", "stg_geo_services", "stg_dme_referrals",
-                                  "stg_hospital_claims", "fact_condition_utilization"])
+                                  "stg_hospital_claims", "fact_condition_utilization"], run_id)
+
+
+def current_fact(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """The fact of the newest finished build, after a new build where the raw files have changed since."""
+    def newest():
+        builds = read_latest(spark, out, BUILDS)
+        return None if builds is None else builds.first()
+    build = newest()
+    if build is None or (build.folder, build.version) != (base, folder_version(spark, base)):
+        build_unified_fact(spark, base, out)
+        build = newest()
+    return read_run(spark, out, "fact_condition_utilization", build.run_id)
 
 
 MART_VIEWS = {
@@ -119,17 +138,16 @@ MART_VIEWS = {
 
 
 def refresh_condition_marts(spark: SparkSession, base: str, out: str,
-                            run_id: str | None = None) -> DataFrame:
-    """Rebuild the seven condition marts from the stored fact and register alias views.
+                            run_id: str | None = None, tenant: str | None = None) -> DataFrame:
+    """Rebuild the seven condition marts from the fact and register alias views.
 
-    Each mart is a full refresh written as a new version; the alias view
-    (the unprefixed name) always points at the newest complete version.
+    Each mart is a full refresh written as a new version, from a fact that is
+    rebuilt first where the raw files have changed.  The alias views (the
+    unprefixed names) point at this version; those of a ``tenant``, who has a
+    store folder of their own, start with its name.
     """
     run_id = run_id or new_run_id()
-    fact = read_latest(spark, out, "fact_condition_utilization")
-    if fact is None:
-        build_unified_fact(spark, base, out, run_id)
-        fact = read_latest(spark, out, "fact_condition_utilization")
+    fact = current_fact(spark, base, out)
     raw = RawTables(spark, base)
     geography = dims.geography_dim(raw["gpci_localities"])
     procedures = dims.procedure_lookup(raw["hcpcs_codes"])
@@ -147,17 +165,17 @@ def refresh_condition_marts(spark: SparkSession, base: str, out: str,
     sort_by = {"mat_condition_hcpcs_detail": ["condition_name", "allowed"],
                "mat_condition_state_breakdown": ["condition_name", "state"]}
     manifest = _write_all(spark, out, tables, run_id, sort_by)
-    register_views(spark, out)
+    register_views(spark, out, run_id, tenant)
     return manifest
 
 
-def register_views(spark: SparkSession, out: str) -> None:
-    """Temp views for the newest marts under both their stored and alias names."""
+def register_views(spark: SparkSession, out: str, run_id: str, tenant: str | None = None) -> None:
+    """Temp views of one run's marts under both their stored and alias names, behind the tenant's name."""
+    prefix = f"{tenant}_" if tenant else ""
     for stored, alias in MART_VIEWS.items():
-        df = read_latest(spark, out, stored)
-        if df is not None:
-            df.createOrReplaceTempView(stored)
-            df.createOrReplaceTempView(alias)
+        df = read_run(spark, out, stored, run_id)
+        df.createOrReplaceTempView(prefix + stored)
+        df.createOrReplaceTempView(prefix + alias)
 
 
 def copd_market_study(spark: SparkSession, base: str, out: str, run_id: str | None = None,
@@ -173,10 +191,10 @@ def copd_market_study(spark: SparkSession, base: str, out: str, run_id: str | No
             partition_by=["geo_level"], sort_by=["code"])
     publish(w.dme.where(F.col("code").isin(copd.OXYGEN)), out, "copd_stg_oxygen", run_id,
             sort_by=["code"])
-    svc_all = read_latest(spark, out, "copd_stg_services")
+    svc_all = read_run(spark, out, "copd_stg_services", run_id)
     svc = staging.national(svc_all)
     svc_state = staging.state_rows(svc_all)
-    dme = read_latest(spark, out, "copd_stg_oxygen")
+    dme = read_run(spark, out, "copd_stg_oxygen", run_id)
     layers = copd.market_layers(svc, dme, em_share)
     tests_state = copd.state_market(svc_state)
     visits_state = copd.visit_complexity(svc_state)
@@ -235,9 +253,9 @@ def sleep_market_study(spark: SparkSession, base: str, out: str,
             partition_by=["geo_level"], sort_by=["code"])
     publish(w.dme.where(F.col("code").isin(sleep.DEVICES)), out, "sleep_stg_devices", run_id,
             sort_by=["code"])
-    tests = read_latest(spark, out, "sleep_stg_tests")
+    tests = read_run(spark, out, "sleep_stg_tests", run_id)
     svc = staging.national(tests)
-    dev = read_latest(spark, out, "sleep_stg_devices")
+    dev = read_run(spark, out, "sleep_stg_devices", run_id)
     billing = sleep.device_billing(dev)
     tables = {
         "sleep_diagnostic_topline": sleep.diagnostic_topline(svc),
@@ -263,19 +281,19 @@ def specialty_analytics_build(spark: SparkSession, base: str, out: str,
     raw = RawTables(spark, base)
     geo = staging.stage_geo_services(raw["geo_services"])
     publish(geo, out, "stg_geo_services_spec", run_id, partition_by=["geo_level"], sort_by=["code"])
-    geo = read_latest(spark, out, "stg_geo_services_spec")
+    geo = read_run(spark, out, "stg_geo_services_spec", run_id)
     _publish_all(out, run_id, {
         "dim_procedure_signal": (dims.procedure_signals(raw["hcpcs_codes"]), None, None),
         "dim_diagnosis_cluster": (dims.diagnosis_clusters(raw["icd10_codes"]), None, None),
         "dim_state_geography": (dims.geography_dim(raw["gpci_localities"]), None, None),
         "fact_specialty_utilization": (sp.specialty_fact(geo), None, ["specialty", "code"]),
     })
-    signals = read_latest(spark, out, "dim_procedure_signal")
-    clusters = read_latest(spark, out, "dim_diagnosis_cluster")
-    geography = read_latest(spark, out, "dim_state_geography")
-    fact = read_latest(spark, out, "fact_specialty_utilization")
+    signals = read_run(spark, out, "dim_procedure_signal", run_id)
+    clusters = read_run(spark, out, "dim_diagnosis_cluster", run_id)
+    geography = read_run(spark, out, "dim_state_geography", run_id)
+    fact = read_run(spark, out, "fact_specialty_utilization", run_id)
     publish(sp.market_dynamics(fact, geo), out, "specialty_market_dynamics", run_id)
-    dyn = read_latest(spark, out, "specialty_market_dynamics")
+    dyn = read_run(spark, out, "specialty_market_dynamics", run_id)
     activity = sp.specialty_activity(fact)
     intensity = sp.economic_intensity(activity)
     scores = sp.cluster_score(spark, fact, signals, clusters, dyn)
@@ -382,19 +400,3 @@ def narratives(spark, fact, signals, clusters, dyn, geography, geo, hcpcs) -> Da
         rp.geography_insight(geo_opp),
         rp.market_structure_insight(matrix, intensity),
         rp.gatekeeper_insight(gk, geo_opp))
-
-
-def dashboard_tables(fact: DataFrame, geography: DataFrame, procedures: DataFrame,
-                     registry: DataFrame) -> dict[str, DataFrame]:
-    """The data behind the dashboard pages, from the fact (for ad-hoc use)."""
-    summary = marts.condition_summary(fact)
-    states = marts.condition_states(fact, geography)
-    detail = marts.condition_procedures(fact, procedures)
-    return {
-        "tier_mix": db.tier_mix(summary),
-        "care_setting_mix": db.care_setting_mix(marts.condition_sources(fact)),
-        "condition_leaderboard": db.condition_leaderboard(summary),
-        "procedure_kpis": db.procedure_kpis(detail),
-        "geography_kpis": db.geography_kpis(states),
-        "registry_portfolio": db.registry_portfolio(registry),
-    }

@@ -89,11 +89,6 @@ def anesthesia_by_state(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------- fact and marts
 
-def unified_fact(spark: SparkSession, base: str) -> DataFrame:
-    from caremarket.operators.facts import as_reported
-    return as_reported(_w(spark, base).fact)
-
-
 def opportunity_score(spark: SparkSession, base: str) -> DataFrame:
     return marts.opportunity_score(_w(spark, base).fact)
 
@@ -140,10 +135,6 @@ def condition_leaderboard(spark: SparkSession, base: str, by: str = "score",
     return db.condition_leaderboard(marts.condition_summary(_w(spark, base).fact), by, k)
 
 
-def condition_leaderboard_top3(spark: SparkSession, base: str) -> DataFrame:
-    return condition_leaderboard(spark, base, "score", 3)
-
-
 def realization_ratio(spark: SparkSession, base: str) -> DataFrame:
     return db.realization_ratio(marts.condition_summary(_w(spark, base).fact))
 
@@ -376,10 +367,11 @@ def composite_state_tier(spark: SparkSession, base: str) -> DataFrame:
 
 def copd_findings(spark: SparkSession, base: str) -> DataFrame:
     w = _w(spark, base)
-    return copd.copd_findings(copd.market_total(_layers(w)),
-                              copd.diagnosis_funnel(w.geo_national, _em_share(w)),
-                              copd.dme_kpis(w.dme), copd.patient_ltv(w.geo_national, w.dme),
-                              copd.urban_rural_split(w.dme), copd.core_specialty_share(w.dme))
+    services, oxygen, share = w.lung_services, w.oxygen, _em_share(w)
+    return copd.copd_findings(copd.market_total(copd.market_layers(services, oxygen, share)),
+                              copd.diagnosis_funnel(services, share),
+                              copd.dme_kpis(oxygen), copd.patient_ltv(services, oxygen),
+                              copd.urban_rural_split(oxygen), copd.core_specialty_share(oxygen))
 
 
 # ----------------------------------------------------------- sleep study
@@ -632,10 +624,11 @@ def query_preview(spark: SparkSession, base: str,
 def build_unified_fact(spark: SparkSession, base: str) -> DataFrame:
     from caremarket.plans import jobs
     out = jobs.store_root(spark, base)
-    jobs.build_unified_fact(spark, base, out)
     from caremarket.operators.facts import as_reported
-    from caremarket.plans.store import read_latest
-    return as_reported(read_latest(spark, out, "fact_condition_utilization"))
+    from caremarket.plans.store import new_run_id, read_run
+    run_id = new_run_id()
+    jobs.build_unified_fact(spark, base, out, run_id)
+    return as_reported(read_run(spark, out, "fact_condition_utilization", run_id))
 
 
 def refresh_condition_marts(spark: SparkSession, base: str) -> DataFrame:

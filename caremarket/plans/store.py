@@ -55,19 +55,6 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
-def materialize(spark: SparkSession, df: DataFrame, root: str, name: str, tenant: str = "default",
-                partition_by: list[str] | None = None, sort_by: list[str] | None = None,
-                alias: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Full refresh of one mart for one tenant, plus a view under its alias name.
-
-    The mart is written as a new version under ``<root>/<tenant>/<name>``,
-    laid out by ``partition_by`` and sorted by ``sort_by`` within files, and
-    read back; the view (``alias`` or the name without its ``mat_`` prefix)
-    points at it.  Refreshing twice gives the same view contents.
-    """
-    tenant_root = f"{root.rstrip('/')}/{tenant}"
-    publish(df, tenant_root, name, run_id or new_run_id(), partition_by, sort_by)
-    stored = read_latest(spark, tenant_root, name)
-    view = alias or (name[4:] if name.startswith("mat_") else name)
-    stored.createOrReplaceTempView(view)
-    return stored
+def read_run(spark: SparkSession, root: str, name: str, run_id: str) -> DataFrame:
+    """The version of a table that one run wrote, whatever other runs do meanwhile."""
+    return spark.read.parquet(f"{table_root(root, name)}/run={run_id}")

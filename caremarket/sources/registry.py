@@ -1,7 +1,7 @@
 """Condition registry: the data that drives every condition mart.
 
 A condition is a row of rules — diagnosis prefixes, a procedure code range, an
-exact code list, equipment codes and source flags.  Adding a disease is adding
+exact code list, equipment codes, hospital groups and source flags.  Adding a disease is adding
 a row; no code changes.  Requests are merged insert-if-new: a name already in
 the registry (trimmed, case ignored) keeps its stored row.
 """
@@ -19,7 +19,10 @@ REGISTRY_COLUMNS = [
     "has_hospital_source", "em_share_pct", "dme_cap_months", "is_active",
 ]
 
-# Inpatient DRG groups per condition (matched on the lower-cased name):
+# Hospital groups of a condition: inpatient DRGs, and outpatient APCs beyond its code range.
+GROUP_COLUMNS = ["drg_codes", "apc_codes"]
+
+# DRGs of requests that name none (matched on the lower-cased name):
 # 190-192 COPD, 291-293 heart failure, 154-156 sleep apnea.
 DRG_GROUPS: dict[str, list[str]] = {
     "copd": ["190", "191", "192"],
@@ -36,6 +39,18 @@ def _json_list(c: str) -> Column:
     return F.coalesce(cleaned, F.array().cast("array<string>"))
 
 
+def with_hospital_groups(conditions: DataFrame) -> DataFrame:
+    """Conditions with both lists of hospital groups; where a column is missing or NULL,
+    the DRGs known for the name and no APCs."""
+    nothing = F.array().cast("array<string>")
+    known = F.create_map(*[x for name, codes in DRG_GROUPS.items()
+                           for x in (F.lit(name), F.array(*map(F.lit, codes)))])
+    defaults = {"drg_codes": F.coalesce(F.try_element_at(known, F.lower(F.trim("condition_name"))), nothing),
+                "apc_codes": nothing}
+    return conditions.withColumns({c: F.coalesce(c, d) if c in conditions.columns else d
+                                   for c, d in defaults.items()})
+
+
 def normalize_requests(requests: DataFrame) -> DataFrame:
     """Requests with defaults filled and one winner per name.
 
@@ -45,6 +60,7 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     w = Window.partitionBy("name_key").orderBy(
         F.col("requested_at").asc_nulls_last(), F.col("condition_name").asc_nulls_last(),
         F.col("tier").asc_nulls_last())
+    groups = [F.when(F.col(c).isNotNull(), _json_list(c)).alias(c) for c in GROUP_COLUMNS if c in requests.columns]
     typed = requests.select(
         F.lower(F.trim(F.col("condition_name"))).alias("name_key"),
         F.col("condition_name"),
@@ -64,9 +80,9 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
         F.coalesce(F.col("has_hospital_source") == 1, F.lit(False)).alias("has_hospital_source"),
         F.coalesce(F.col("em_share_pct"), F.lit(0.05)).cast("double").alias("em_share_pct"),
         F.coalesce(F.col("dme_cap_months"), F.lit(0)).cast("bigint").alias("dme_cap_months"),
-        F.lit(True).alias("is_active"),
+        F.lit(True).alias("is_active"), *groups,
     ).where(F.col("name_key").isNotNull() & (F.col("name_key") != ""))
-    return (typed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
+    return with_hospital_groups(typed.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
 
 
 def register_conditions(requests: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -75,7 +91,8 @@ def register_conditions(requests: DataFrame, existing: DataFrame | None = None)
     Without ``existing`` the winners are numbered 1, 2, ... by
     ``requested_at`` then name.  With ``existing`` its rows are kept as they
     are and only names it lacks are appended, numbered after its highest id,
-    so running the merge again on its own output changes nothing.
+    so running the merge again on its own output changes nothing.  Requests may
+    also list hospital groups in ``drg_codes`` and ``apc_codes`` (JSON arrays).
     """
     winners = normalize_requests(requests)
     if existing is not None:
@@ -92,21 +109,12 @@ def register_conditions(requests: DataFrame, existing: DataFrame | None = None)
         (F.row_number().over(order) + F.lit(start)).cast("bigint").alias("condition_id"),
         F.col("name").alias("condition_name"),
         F.col("tier_v").alias("tier"),
-        *[c for c in REGISTRY_COLUMNS[3:]],
+        *REGISTRY_COLUMNS[3:], *GROUP_COLUMNS,
     )
     if existing is None:
         return new
-    return existing.select(*REGISTRY_COLUMNS).unionByName(new)
+    return with_hospital_groups(existing).select(*new.columns).unionByName(new)
 
 
 def active(registry: DataFrame) -> DataFrame:
     return registry.filter(F.col("is_active"))
-
-
-def drg_map(spark, registry: DataFrame, groups: dict[str, list[str]] | None = None) -> DataFrame:
-    """(group_code, condition) pairs for the inpatient branch."""
-    groups = DRG_GROUPS if groups is None else groups
-    rows = [(k, code) for k, codes in groups.items() for code in codes]
-    pairs = spark.createDataFrame(rows, "name_key string, group_code string")
-    reg = registry.withColumn("name_key", F.lower(F.trim(F.col("condition_name"))))
-    return reg.join(pairs, "name_key").drop("name_key")

@@ -92,6 +92,10 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+#: Columns that a raw table may hold beside its declared ones.
+OPTIONAL_COLUMNS = {"condition_requests": ["drg_codes", "apc_codes"]}
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one raw table from a folder of ``<name>.parquet`` files.
 
@@ -101,7 +105,8 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        optional = [T.StructField(c, T.StringType()) for c in OPTIONAL_COLUMNS.get(name, [])]
+        reader = reader.schema(T.StructType([*schema, *optional]))
     return reader.parquet(table_path(base, name))
 
 
