@@ -29,6 +29,8 @@ MARKS = set("ad ads adsense advert advertisement adverts banner breadcrumb bread
 #: A new element of the first kind ends an open one of the second, unless one of the third lies between.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"})}
+#: Deepest nesting; elements below it become siblings, as in browsers, so a page takes time by its length.
+DEPTH = 512
 _NAME = re.compile(r"[a-z]+").findall
 
 
@@ -40,6 +42,7 @@ class Element:
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
+    depth: int = 0
 
     def up(self) -> Iterator[Element]:
         at = self
@@ -100,7 +103,9 @@ class PageParser(HTMLParser):
             if tag in ENDS:
                 self._close(*ENDS[tag])
         if tag not in VOID:
-            self.at = Element(tag, self.at, self.at.dropped or self._is_side(tag, dict(attrs)))
+            dropped = self.at.dropped or self._is_side(tag, dict(attrs))
+            parent = self.at if self.at.depth < DEPTH else self.at.parent
+            self.at = Element(tag, parent, dropped, depth=parent.depth + 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't close an HTML element
