@@ -119,6 +119,31 @@ def test_new_registry_row_reaches_every_mart(spark, data_root, scratch):
     assert {r["source"] for r in mine.select("source").distinct().collect()} == {"CMS_GEO"}
 
 
+def test_tenants_keep_their_views_and_changed_files_are_seen(spark, data_root, scratch):
+    """Each tenant's marts stay as they were until its own refresh, which notices a new request."""
+    import shutil
+    base, raw, name = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "raw"), "condition_requests.parquet"
+    shutil.copytree(base, raw, ignore=shutil.ignore_patterns(name))
+    requests = spark.read.parquet(os.path.join(base, name))
+    requests.write.parquet(os.path.join(raw, name))
+
+    def refresh(tenant):
+        jobs.refresh_condition_marts(spark, raw, os.path.join(scratch, tenant), tenant=tenant)
+
+    def conditions(tenant):
+        return spark.table(f"{tenant}_executive_kpis").first()["conditions"]
+    refresh("north")
+    before = conditions("north")
+    # Made up for the test: a condition covering the two common office-visit codes.
+    (requests.limit(1).withColumns({"condition_name": F.lit("Made Up Condition"), "hcpcs_range_start": F.lit("99213"),
+                                    "hcpcs_range_end": F.lit("99214")})
+     .write.mode("append").parquet(os.path.join(raw, name)))
+    refresh("south")
+    assert (conditions("north"), conditions("south")) == (before, before + 1)
+    refresh("north")
+    assert conditions("north") == before + 1
+
+
 def _same_rows(a, b):
     import math
     ra = sorted((tuple(r) for r in a.collect()), key=repr)
