@@ -24,10 +24,10 @@ def test_siblings_of_the_best_container_stay():
 
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p>", "plain & simple", "<article><p>Short.</article>", "<nav><a>only menus</a></nav>",
-             "<div>" * 3000 + "deep", "<article>" + f"<p>{LONG}" * 500]
+             "<div>" * 3000 + "deep", "<article>" + "<div><p>part</p>" * 1500, "<article>" + f"<p>{LONG}" * 500]
     rows = spark.createDataFrame([(p, "old") for p in pages], "html string, text string")
     found = [r.text for r in rows.withColumn("text", extract_main_text(F.col("html"))).collect()]
-    assert found == ["", "", "<", "", "plain & simple", "Short.", "", "deep", "\n\n".join([LONG.strip()] * 500)]
+    assert found == ["", "", "<", "", "plain & simple", "Short.", "", "deep", "\n\n".join(["part"] * 1500), "\n\n".join([LONG.strip()] * 500)]
 
 
 def test_conversations_come_back_from_their_examples(spark):
