@@ -10,7 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremarket.llm.byte_bpe import default_ranks, read_ranks
@@ -88,12 +88,33 @@ class LanguageModel:
         return np.array([chance[c[0]] if len(c) == 1 else sum(chance[part] for part in c) for c in cut])
 
 
+def _piece_chances(seen: Counter, pieces: np.ndarray, start: np.ndarray, rounds: int) -> np.ndarray:
+    """Piece chances of one language from how often its words were seen."""
+    model = LanguageModel([UNKNOWN], pieces, start[:, None])
+    groups = [(own, _lattice(own, pieces), np.array([[seen[word]] for word in own], float))
+              for own in _by_length(seen).values()]
+    for _ in range(rounds):
+        expected = np.full(len(pieces), 0.01)
+        for own, lattice, often in groups:
+            ahead = model.forward(own, lattice)
+            behind = [np.zeros_like(a) for a in ahead]
+            behind[-1][:] = often / ahead[-1]
+            for i, j in sorted(lattice, key=lambda place: -place[0]):
+                at, piece = lattice[i, j]
+                rest = behind[j][at] * model.chances[piece]
+                np.add.at(expected, piece, (ahead[i][at] * rest)[:, 0])
+                behind[i][at] += rest
+        model.chances = (expected / expected.sum())[:, None]
+    return model.chances[:, 0]
+
+
 def fit_languages(rows: Iterable[tuple[str | None, str]], pieces: np.ndarray, rounds: int = 3) -> LanguageModel:
     """Learn piece chances from (text, language) rows by expectation maximisation.
 
     Each round counts how often every piece is expected over all ways to cut
     the words of a language, by a forward and a backward sum. Every piece keeps
-    a small chance in every language, so no word is impossible.
+    a small chance in every language, so no word is impossible. Languages are
+    learnt one after another, so memory doesn't grow with words times languages.
     """
     counts: dict[str, Counter] = defaultdict(Counter)
     for text, lang in rows:
@@ -101,24 +122,8 @@ def fit_languages(rows: Iterable[tuple[str | None, str]], pieces: np.ndarray, ro
     names = sorted(counts) or [UNKNOWN]
     size = np.array([(int(p).bit_length() + 7) // 8 for p in pieces], float)
     start = 16.0 ** -size  # longer pieces stand for more letters
-    model = LanguageModel(names, pieces, np.repeat((start / start.sum())[:, None], len(names), 1))
-    groups = []
-    for own in _by_length(set().union(*counts.values())).values():
-        seen = np.array([[counts[lang][word] for lang in names] for word in own], float)
-        groups.append((own, _lattice(own, pieces), seen))
-    for _ in range(rounds):
-        expected = np.full_like(model.chances, 0.01)
-        for own, lattice, seen in groups:
-            ahead = model.forward(own, lattice)
-            behind = [np.zeros_like(a) for a in ahead]
-            behind[-1][:] = seen / ahead[-1]
-            for i, j in sorted(lattice, key=lambda place: -place[0]):
-                at, piece = lattice[i, j]
-                rest = behind[j][at] * model.chances[piece]
-                np.add.at(expected, piece, ahead[i][at] * rest)
-                behind[i][at] += rest
-        model.chances = expected / expected.sum(0)
-    return model
+    start /= start.sum()
+    return LanguageModel(names, pieces, np.stack([_piece_chances(counts[lang], pieces, start, rounds) for lang in names], 1))
 
 
 class _Reader:
@@ -158,17 +163,29 @@ def detect_language(text: Column, model: LanguageModel, spark: SparkSession, tog
     return detect.asNondeterministic()(text)
 
 
+def _training_texts(documents: DataFrame, sample: int) -> DataFrame:
+    """The different texts of each language with the lowest hashes: all of them up to ``sample``, else some 5 % more at most.
+
+    Hashes are counted in narrow steps by language, so that no task has to
+    sort a whole language; texts are read again and only chosen ones move.
+    """
+    known = (documents.where("lang is not null and text is not null")
+             .select("text", "lang", F.xxhash64("text").alias("code")))
+    step = F.ceil(16 * F.log2(F.col("code") / 2.0 ** 64 + (0.5 + 2.0 ** -50)))  # each step ends 4.4 % above the one before
+    steps = (known.select("lang", "code").distinct().groupBy("lang", step.alias("step"))
+             .agg(F.count("*").alias("texts"), F.max("code").alias("last")))
+    before = F.sum("texts").over(Window.partitionBy("lang").orderBy("step")) - F.col("texts")
+    last = steps.withColumn("before", before).where(F.col("before") < sample).groupBy("lang").agg(F.max("last").alias("last"))
+    return (known.join(F.broadcast(last), "lang").where("code <= last")
+            .groupBy("lang", "code").agg(F.min("text").alias("text")).orderBy("lang", "code").select("text", "lang"))
+
+
 def fit_on_documents(documents: DataFrame, sample: int = 2000, ranks_path: str | None = None) -> LanguageModel:
-    """Fit on at most ``sample`` different texts with a language, chosen by a hash of the text.
+    """Fit on about ``sample`` different texts of every language, or on all where it has fewer.
 
-    Hashes alone are sorted to find the highest one chosen; texts are read
-    again and only chosen ones move. Copies count once.
+    Every language with a labelled text is learnt, however rare it is. Texts
+    are chosen by a hash, and copies count once.
     """
     with open(ranks_path or default_ranks(), "rb") as file:
         pieces = vocabulary(read_ranks(file.read()))
-    known = (documents.where("lang is not null and text is not null")
-             .select("text", "lang", F.xxhash64("text").alias("code")))
-    last = known.select("code").distinct().orderBy("code").limit(sample).agg(F.max("code")).first()[0]
-    chosen = (known.where(F.col("code") <= F.lit(last).cast("long")).groupBy("code")
-              .agg(F.min(F.struct("lang", "text")).alias("row")).orderBy("code").select("row.text", "row.lang"))
-    return fit_languages([tuple(r) for r in chosen.toLocalIterator()], pieces)
+    return fit_languages(map(tuple, _training_texts(documents, sample).toLocalIterator()), pieces)

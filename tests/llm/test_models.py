@@ -69,6 +69,18 @@ def test_language_on_held_out_texts(spark):
     assert docs.select(language.detect_language(F.col("text"), none, spark)["lang"]).distinct().count() == 1
 
 
+def test_rare_languages_are_learnt(spark):
+    rng = random.Random(5)
+    rows = [(text(rng, "aa"), "aa") for _ in range(600)] + [(text(rng, "bb"), "bb") for _ in range(2)]
+    docs = spark.createDataFrame(rows + rows[:9], "text string, lang string")
+    chosen = [r.lang for r in language._training_texts(docs, 20).collect()]
+    assert 20 <= chosen.count("aa") <= 25 and chosen.count("bb") == 2
+    model = language.fit_on_documents(docs, sample=20)
+    held = spark.createDataFrame([(text(rng, lang), lang) for lang in SYLLABLES], "text string, lang string")
+    found = held.select("lang", language.detect_language(F.col("text"), model, spark)["lang"].alias("found")).collect()
+    assert model.names == ["aa", "bb"] and all(r.found == r.lang for r in found)
+
+
 def exact(rows, query, k):
     scores = [(-float(np.dot(rows[query], v)), i) for i, v in rows.items() if i != query]
     return [i for _, i in sorted(scores)[:k]]
