@@ -17,6 +17,19 @@ def test_article_without_its_surroundings():
     assert main_text(page) == "\n\n".join(["Head & tail", LONG.strip(), "Second line of it", "one", "two"])
 
 
+def test_articles_and_whole_pages_marked_like_side_matter():
+    story, ad = f"<h1>Title</h1><p>{LONG}<p>{LONG}", f'<div class="ad"><p>{LONG}</div>'
+    pages = [f'<article class="post category-cookies">{story}</article>{ad}',
+             f'<div class="content has-sidebar">{story}{ad}<div class="sidebar"><p>{LONG}</div></div><p><a href=x>us</a>',
+             f'<form id="page" action="/">{story}{ad}<form><p>Mail</form></form>',
+             f'<div class="has-nav"><article>{story}</article></div><div id="comments">' + f'<article class="comment"><p>{LONG}</article>' * 9,
+             f'<div>{story}</div><div class="comments">' + f"<p>{LONG}" * 9 + f'</div><div class="cookie-notice"><p>{LONG * 9}</div>',
+             f'<div>{story}</div><div class="ad"><p>{LONG * 9}</div>']
+    for page in pages:
+        assert main_text(f"<html><body>{page}</body></html>").startswith("\n\n".join(["Title", LONG.strip(), LONG.strip()])), page[:60]
+        assert main_text(page).count(LONG.strip()) == 2, page[:60]
+
+
 def test_siblings_of_the_best_container_stay():
     page = f"<body><h2>Title</h2><div><p>{LONG}<p>{LONG}</div><div><p>{LONG}</div><div><a href=x>{LONG}</a></div></body>"
     assert main_text(page) == "\n\n".join(["Title", *[LONG.strip()] * 3])
