@@ -19,38 +19,59 @@ from caremarket.llm.word_table import WordTable
 #: A word is a run of letters; other characters say nothing about the language.
 _WORDS = re.compile(r"[^\W\d_]+").findall
 UNKNOWN = "und"
-#: Longest piece in bytes, so that one fits a 64-bit number, words remembered by a worker, and bytes of a word summed at once.
-PIECE, CACHED, WORD = 8, 400_000, 48
+#: Words remembered by a worker, and bytes of a word up to which chances can't get too small for a plain number.
+CACHED, WORD = 400_000, 48
 
 
 def words(text: str | None) -> list[str]:
     return _WORDS((text or "").lower())
 
 
-def parts(word: str) -> list[bytes]:
-    """A word's bytes behind a space, in parts of at most WORD bytes."""
-    code = b" " + word.encode("utf-8", "replace")
-    return [code[at:at + WORD] for at in range(0, len(code), WORD)]
+def spell(word: str) -> bytes:
+    """A word's bytes behind a space."""
+    return b" " + word.encode("utf-8", "replace")
 
 
-def vocabulary(ranks: Iterable[bytes]) -> np.ndarray:
-    """The public tokens a lower-cased word can hold, and every single byte, as sorted big-endian numbers."""
-    usable = {t for t in ranks if len(t) <= PIECE and t == t.lower() and b" " not in t[1:] and b"\0" not in t}
-    return np.array(sorted({int.from_bytes(t) for t in usable} | set(range(1, 256))), np.uint64)
+@dataclass
+class Pieces:
+    """Pieces and a tree of their beginnings; beginning k + 1 follows the edge k, and 0 is empty."""
+
+    names: list[bytes]
+    edges: np.ndarray  # the beginning before the last byte, times 256, and that byte; ascending
+    at: np.ndarray  # the piece that is this beginning, or -1
+
+    @classmethod
+    def of(cls, names: Iterable[bytes]) -> Pieces:
+        names = sorted(set(names))
+        starts = sorted({p[:n] for p in names for n in range(1, len(p) + 1)}, key=lambda s: (len(s), s))
+        node = {b"": 0} | {s: k for k, s in enumerate(starts, 1)}
+        place = {p: k for k, p in enumerate(names)}
+        return cls(names, np.array([node[s[:-1]] * 256 + s[-1] for s in starts]), np.array([place.get(s, -1) for s in starts]))
+
 
+def vocabulary(ranks: Iterable[bytes]) -> Pieces:
+    """The public tokens a lower-cased word can hold, and every single byte."""
+    usable = {t for t in ranks if t == t.lower() and b" " not in t[1:] and b"\0" not in t}
+    return Pieces.of(usable | {bytes([b]) for b in range(1, 256)})
 
-def _lattice(group: list[bytes], pieces: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+
+def _lattice(group: list[bytes], pieces: Pieces) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
     """For words of one length: the words with a piece from byte i to j, and the pieces."""
     size, found = len(group[0]), {}
-    codes = np.frombuffer(b"".join(group), np.uint8).reshape(-1, size).T.astype(np.uint64)
+    codes = np.frombuffer(b"".join(group), np.uint8).reshape(-1, size).T.astype(np.int64)
     for i in range(size):
-        code = np.zeros(len(group), np.uint64)
-        for j in range(i + 1, min(size, i + PIECE) + 1):
-            code = code << np.uint64(8) | codes[j - 1]
-            piece = np.minimum(np.searchsorted(pieces, code), len(pieces) - 1)
-            at = np.flatnonzero(pieces[piece] == code)
-            if len(at):
-                found[i, j] = at, piece[at]
+        word, node = np.arange(len(group)), np.zeros(len(group), np.int64)
+        for j in range(i + 1, size + 1):
+            key = node * 256 + codes[j - 1][word]
+            edge = np.minimum(np.searchsorted(pieces.edges, key), len(pieces.edges) - 1)
+            known = pieces.edges[edge] == key
+            word, edge = word[known], edge[known]
+            if not len(word):
+                break
+            node, piece = edge + 1, pieces.at[edge]
+            whole = piece >= 0
+            if whole.any():
+                found[i, j] = word[whole], piece[whole]
     return found
 
 
@@ -66,49 +87,63 @@ class LanguageModel:
     """Probability of every piece in every language."""
 
     names: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     chances: np.ndarray  # pieces x languages
 
     def forward(self, group: list[bytes], lattice: dict) -> list[np.ndarray]:
-        """Chance of each start of the words, summed over all ways to cut it: place, word, language."""
+        """Chance of each start of the words, summed over all ways to cut it: place, word, language.
+
+        For words of more than WORD bytes, these are logarithms.
+        """
         size = len(group[0])
-        total = [np.zeros((len(group), len(self.names))) for _ in range(size + 1)]
-        total[0][:] = 1
+        times, plus, read, none, one = _numbers(size)
+        total = [np.full((len(group), len(self.names)), none) for _ in range(size + 1)]
+        total[0][:] = one
         for i, j in sorted(lattice, key=lambda place: place[1]):
             at, piece = lattice[i, j]
-            total[j][at] += total[i][at] * self.chances[piece]
+            total[j][at] = plus(total[j][at], times(total[i][at], read(self.chances[piece])))
         return total
 
     def word_scores(self, new: list[str]) -> np.ndarray:
-        """Log chance of each word in each language; a word in parts has their sum."""
-        cut = [parts(w) for w in new]
-        chance = {}
-        for own in _by_length(set(chain.from_iterable(cut))).values():
-            chance.update(zip(own, np.log(self.forward(own, _lattice(own, self.pieces))[-1])))
-        return np.array([chance[c[0]] if len(c) == 1 else sum(chance[part] for part in c) for c in cut])
+        """Log chance of each word in each language."""
+        spelt, chance = [spell(w) for w in new], {}
+        for size, own in _by_length(set(spelt)).items():
+            last = self.forward(own, _lattice(own, self.pieces))[-1]
+            chance.update(zip(own, last if size > WORD else np.log(last)))
+        return np.array([chance[w] for w in spelt])
+
+
+def _numbers(size: int) -> tuple:
+    """How to multiply, add and read chances of words of this size, with nought and one: as logarithms for long words."""
+    if size > WORD:
+        return np.add, np.logaddexp, np.log, -np.inf, 0.0
+    return np.multiply, np.add, np.asarray, 0.0, 1.0
 
 
-def _piece_chances(seen: Counter, pieces: np.ndarray, start: np.ndarray, rounds: int) -> np.ndarray:
+def _piece_chances(seen: Counter, pieces: Pieces, start: np.ndarray, rounds: int) -> np.ndarray:
     """Piece chances of one language from how often its words were seen."""
     model = LanguageModel([UNKNOWN], pieces, start[:, None])
     groups = [(own, _lattice(own, pieces), np.array([[seen[word]] for word in own], float))
               for own in _by_length(seen).values()]
     for _ in range(rounds):
-        expected = np.full(len(pieces), 0.01)
+        expected = np.full(len(pieces.names), 0.01)
         for own, lattice, often in groups:
             ahead = model.forward(own, lattice)
-            behind = [np.zeros_like(a) for a in ahead]
-            behind[-1][:] = often / ahead[-1]
+            times, plus, read, none, _ = _numbers(len(own[0]))
+            logs = len(own[0]) > WORD
+            behind = [np.full_like(a, none) for a in ahead]
+            behind[-1][:] = np.log(often) - ahead[-1] if logs else often / ahead[-1]
             for i, j in sorted(lattice, key=lambda place: -place[0]):
                 at, piece = lattice[i, j]
-                rest = behind[j][at] * model.chances[piece]
-                np.add.at(expected, piece, (ahead[i][at] * rest)[:, 0])
-                behind[i][at] += rest
+                rest = times(behind[j][at], read(model.chances[piece]))
+                often_here = times(ahead[i][at], rest)[:, 0]
+                np.add.at(expected, piece, np.exp(often_here) if logs else often_here)
+                behind[i][at] = plus(behind[i][at], rest)
         model.chances = (expected / expected.sum())[:, None]
     return model.chances[:, 0]
 
 
-def fit_languages(rows: Iterable[tuple[str | None, str]], pieces: np.ndarray, rounds: int = 3) -> LanguageModel:
+def fit_languages(rows: Iterable[tuple[str | None, str]], pieces: Pieces, rounds: int = 3) -> LanguageModel:
     """Learn piece chances from (text, language) rows by expectation maximisation.
 
     Each round counts how often every piece is expected over all ways to cut
@@ -118,9 +153,9 @@ def fit_languages(rows: Iterable[tuple[str | None, str]], pieces: np.ndarray, ro
     """
     counts: dict[str, Counter] = defaultdict(Counter)
     for text, lang in rows:
-        counts[lang].update(part for word in words(text) for part in parts(word))
+        counts[lang].update(map(spell, words(text)))
     names = sorted(counts) or [UNKNOWN]
-    size = np.array([(int(p).bit_length() + 7) // 8 for p in pieces], float)
+    size = np.array([len(p) for p in pieces.names], float)
     start = 16.0 ** -size  # longer pieces stand for more letters
     start /= start.sum()
     return LanguageModel(names, pieces, np.stack([_piece_chances(counts[lang], pieces, start, rounds) for lang in names], 1))

@@ -43,14 +43,15 @@ def test_forward_sum_equals_all_segmentations():
     with open(default_ranks(), "rb") as file:
         pieces = language.vocabulary(read_ranks(file.read()))
     model = language.fit_languages([("kalo mita", "aa"), ("schung pfeter", "bb")], pieces)
-    chance = {int(p): c for p, c in zip(pieces, model.chances)}
+    chance = dict(zip(pieces.names, model.chances))
+    assert max(map(len, pieces.names)) > 8
 
     def total(word):
-        if not word:
-            return np.ones(2)
-        return sum((chance[code] * total(word[n:]) for n in range(1, min(len(word), language.PIECE) + 1)
-                    if (code := int.from_bytes(word[:n])) in chance), np.zeros(2))
-    for word in ("kalo", "schß", "x"):
+        sums = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            sums.append(sum((chance[word[at:end]] * sums[at] for at in range(end) if word[at:end] in chance), np.zeros(2)))
+        return sums[-1]
+    for word in ("kalo", "schß", "x", "international", "straßenbahn" * 6, "ภาษาไทย" * 4):
         assert np.allclose(model.word_scores([word])[0], np.log(total(b" " + word.encode())))
 
 
