@@ -16,8 +16,10 @@ from caremarket.llm.credentials import KINDS, find_credentials, span_list
 from caremarket.llm.decontamination import find_benchmark_text
 from caremarket.llm.graph_search import nearest_neighbours
 from caremarket.llm.html_text import extract_main_text
+from caremarket.llm.language_model import score_texts
 from caremarket.llm.simhash import simhash_groups
 from caremarket.llm.token_counts import TokenTotals, count_tokens, inserts
+from caremarket.llm.vector_codes import compress_vectors
 from caremarket.session import scratch_dir
 
 
@@ -98,3 +100,22 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every vector, the error of its whole label, and a digest of the codebooks."""
+    coded, books = compress_vectors(_table(spark, folder, "embeddings"), keep=["label"])
+    coded = coded.checkpoint()
+    # Written first, so that a label with a large share of the rows can be split when they meet.
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))), 256).alias("codebooks_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under n-grams of the corpus without the held-out fifth."""
+    held_out = F.coalesce(_remainder("doc_id", 5) == 1, F.lit(False))
+    scored = score_texts(_table(spark, folder, "documents"), counted=~held_out)
+    return scored.select("doc_id", (~F.col("counted")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
