@@ -8,14 +8,14 @@ corpus, and compiles just those into a backoff automaton that reads its texts.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,23 +25,32 @@ BLOCK_BYTES, SHARD_BYTES = 4_000_000, 16_000_000
 #: How many tokens the shorter context's opinion weighs, for n-grams of 2 words, 3 words and so on.
 PRIOR = (500.0, 30.0, 10.0, 5.0)
 #: The token behind the last word; no word holds a space.
-END = b" "
+END = " "
 
 REQUEST = "shard int, block int, keys binary, counts binary"
 ANSWER = "block int, shard int, counts binary"
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words between white space with A-Z lower-cased, then the end."""
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+def token_keys(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all tokens of some texts, and how many each text has.
 
-
-class _Keys(dict):
-    """64-bit hashes of tokens, each computed once."""
-
-    def __missing__(self, token: bytes) -> int:
-        self[token] = key = xxhash.xxh64_intdigest(token)
-        return key
+    Tokens are the words between white space with A-Z lower-cased, then one end.
+    """
+    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    lengths, words = pc.list_value_length(words).to_numpy(), words.flatten().dictionary_encode()
+    different = words.dictionary.to_pylist()
+    keys = np.fromiter(map(xxhash.xxh64_intdigest, different), np.uint64, len(different))
+    codes = words.indices.to_numpy()
+    if "" in different:  # white space at the ends of a text
+        real = codes != different.index("")
+        lengths = np.bincount(np.repeat(np.arange(len(lengths)), lengths)[real], minlength=len(lengths))
+        codes = codes[real]
+    sizes = lengths.astype(np.int64) + 1
+    out, word = np.full(sizes.sum(), xxhash.xxh64_intdigest(END), np.uint64), np.ones(sizes.sum(), bool)
+    word[np.cumsum(sizes) - 1] = False
+    out[word] = keys[codes]
+    return out, sizes
 
 
 def _longer(context: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -54,22 +63,21 @@ class Grams:
     """The n-grams of some texts, up to ``order`` words.
 
     ``keys[n - 1]`` has the key of the n-gram that ends at each token; 0 where the text has fewer tokens so far.
+    Words have the lowest eighth of all keys to themselves, with 61 bits; longer n-grams have ``bits`` bits.
     """
 
-    def __init__(self, texts: list[str | None], order: int):
-        known, codes = _Keys(), []
-        for text in texts:
-            found = tokens(text)
-            codes.append(np.fromiter(map(known.__getitem__, found), np.uint64, len(found)))
-        self.sizes = np.array([len(c) for c in codes])
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, order: int, bits: int = 64):
+        words, self.sizes = token_keys(texts)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.keys = [np.concatenate(codes)]
+        self.keys, last = [words >> np.uint64(3)], words
         for n in range(2, order + 1):
-            longer = np.zeros_like(self.keys[0])
-            longer[1:] = _longer(self.keys[-1][:-1], self.keys[0][1:])
+            longer = np.zeros_like(words)
+            longer[1:] = _longer(last[:-1], words[1:])
+            key = longer - (longer >> np.uint64(3)) + np.uint64(1 << 61) >> np.uint64(64 - bits) << np.uint64(64 - bits)
             for place in range(n - 1):
-                longer[(self.starts + place)[self.sizes > place]] = 0
-            self.keys.append(longer)
+                key[(self.starts + place)[self.sizes > place]] = 0
+            self.keys.append(key)
+            last = longer
 
     def numbered(self) -> tuple[np.ndarray, np.ndarray]:
         """All different keys, ascending, and the place among them of each of ``keys``: n - 1 x token."""
@@ -83,12 +91,12 @@ class Grams:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with their first bytes together, then the second ones and so on: small numbers shrink well."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit numbers, compressed with their first bytes together, then the second ones and so on."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 @dataclass
@@ -175,35 +183,45 @@ def compile_automaton(grams: Grams, counts: np.ndarray, total: int, distinct: in
                      *(np.concatenate(c) for c in (words, shorter, weight)))
 
 
-def _asker(order: int, shards: int):
-    """Each block's n-grams with their counts in its own counted texts, by the task that adds them up."""
-    def ask(table: pa.Table) -> pa.Table:
-        grams = Grams(table["text"].to_pylist(), order)
-        keys, counts = grams.counts(table["counted"].to_numpy())
-        bounds = np.searchsorted((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
-        used = np.flatnonzero(np.diff(bounds))
-        parts = [slice(bounds[s], bounds[s + 1]) for s in used]
-        return pa.table({
-            "shard": pa.array(used, pa.int32()), "block": pa.array([table["block"][0].as_py()] * len(used), pa.int32()),
+def _dealt(keys: np.ndarray, counts: np.ndarray, shards: int) -> dict[str, pa.Array]:
+    """Ascending keys and their counts, cut by the task that adds them up."""
+    bounds = np.searchsorted((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+    used = np.flatnonzero(np.diff(bounds))
+    parts = [slice(bounds[s], bounds[s + 1]) for s in used]
+    return {"shard": pa.array(used, pa.int32()),
             "keys": pa.array([_pack(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
-            "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary())})
-    return ask
+            "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary())}
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """Corpus counts of all n-grams that any block asked one task for, in the order each block asked."""
+def _added_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The counts of all different keys of one task, the place among them of every key, and where each row ends."""
     keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
     _, number = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.zeros(number.max() + 1, np.int64)
     np.add.at(total, number, np.concatenate([_unpack(c) for c in table["counts"].to_pylist()]).astype(np.int64))
-    answers = np.split(total[number], np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"block": table["block"], "shard": table["shard"], "counts": pa.array(map(_pack, answers), pa.binary())})
+    return total, number, np.cumsum([len(k) for k in keys])
 
 
-def _scorer(order: int, total: int, distinct: int, kind: pa.DataType):
+def _asker(order: int, bits: int, shards: int):
+    """Each block's n-grams with their counts in its own counted texts."""
+    def ask(table: pa.Table) -> pa.Table:
+        asked = _dealt(*Grams(table["text"], order, bits).counts(table["counted"].to_numpy()), shards)
+        return pa.table(asked | {"block": pa.repeat(table["block"][0], len(asked["shard"]))}).select(
+            ["shard", "block", "keys", "counts"])
+    return ask
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Corpus counts of the n-grams that each block asked one task for, in the same order."""
+    total, number, ends = _added_up(table)
+    return pa.table({"block": table["block"], "shard": table["shard"],
+                     "counts": pa.array(map(_pack, np.split(total[number], ends[:-1])), pa.binary())})
+
+
+def _scorer(order: int, bits: int, total: int, distinct: int, kind: pa.DataType):
     """Scores a block's texts with the corpus counts of their n-grams."""
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = Grams(texts["text"].to_pylist(), order)
+        grams = Grams(texts["text"], order, bits)
         counts = np.concatenate([_unpack(c) for c in answers.sort_by("shard")["counts"].to_pylist()]).astype(np.int64)
         automaton = compile_automaton(grams, counts, total, distinct)
         words = automaton.arcs[0]
@@ -214,20 +232,19 @@ def _scorer(order: int, total: int, distinct: int, kind: pa.DataType):
     return score
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens with their counts, added up over some texts at a time."""
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            found = Counter(chain.from_iterable(tokens(t.as_py()) for t in batch.column(0)[at:at + 1000]))
-            keys = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(found.values(), pa.int64())], ["word", "n"])
-
-
-def vocabulary_size(texts: DataFrame) -> tuple[int, int]:
+def vocabulary_size(texts: DataFrame, shards: int) -> tuple[int, int]:
     """Tokens in a column of texts, and different tokens."""
-    words = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    return int(total), int(distinct)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, often = np.unique(token_keys(batch.column(0))[0] >> np.uint64(3), return_counts=True)
+            yield pa.RecordBatch.from_pydict(_dealt(words << np.uint64(3), often, shards))
+
+    def add(table: pa.Table) -> pa.Table:
+        total, _, _ = _added_up(table)
+        return pa.table({"tokens": [total.sum()], "words": [len(total)]})
+    found = (texts.mapInArrow(count, "shard int, keys binary, counts binary").groupBy("shard")
+             .applyInArrow(add, "tokens long, words long"))
+    return tuple(found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first())
 
 
 def score_texts(documents: DataFrame, counted: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -241,7 +258,8 @@ def score_texts(documents: DataFrame, counted: Column, id_col: str = "doc_id", t
 
     NULL and empty texts are just the end token. Repeated rows each count and come
     back; where ``counted`` is NULL it is false. Without counted texts every token
-    is unknown. N-grams meet by 64-bit hashes of their words. Each one moves once
+    is unknown. N-grams meet by hashes of their words: words by 61 bits, longer ones
+    by so many that fewer than one in a million shares its hash. Each one moves once
     for each block of texts that holds it, so a frequent one is no load, and one
     task never holds more than a block, a share of the counts or a single text.
     """
@@ -249,13 +267,14 @@ def score_texts(documents: DataFrame, counted: Column, id_col: str = "doc_id", t
                             F.coalesce(counted, F.lit(False)).alias("counted"))
     held = int(rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0])
     blocks, shards = math.ceil((held + 1) / BLOCK_BYTES), math.ceil((held + 1) / SHARD_BYTES)
-    total, distinct = vocabulary_size(rows.where("counted").select("text"))
+    bits = min(64, held.bit_length() + 20)
+    total, distinct = vocabulary_size(rows.where("counted").select("text"), shards)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    answers = (dealt.groupBy("block").applyInArrow(_asker(order, shards), REQUEST)
-               .groupBy("shard").applyInArrow(_add_up, ANSWER))
+    answers = (dealt.groupBy("block").applyInArrow(_asker(order, bits, shards), REQUEST)
+               .groupBy("shard").applyInArrow(_answer, ANSWER))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, counted boolean, n_tokens long, n_known long, base_score double, score double"
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _scorer(order, total, distinct, to_arrow_type(rows.schema["id"].dataType)), schema)
+        _scorer(order, bits, total, distinct, to_arrow_type(rows.schema["id"].dataType)), schema)
     return scored.select(F.col("id").alias(id_col), "counted", "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
