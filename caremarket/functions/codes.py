@@ -282,6 +282,16 @@ def attach_conditions(rows: DataFrame, registry: DataFrame, code_col: str = "cod
             .drop("_bucket", "_lo", "_hi"))
 
 
+def codes_in_ranges(codes: DataFrame, ranges: DataFrame, start: str = "range_start", end: str = "range_end") -> DataFrame:
+    """(start, end, code) for each different range and the codes it holds.
+
+    Both sides are reduced first, so many rules that name the same range cost one comparison a code.
+    """
+    spans = _range_buckets(ranges.select(start, end).distinct(), start, end)
+    return (codes.select("code", F.substring("code", 1, 1).alias("_bucket")).distinct().join(spans, "_bucket")
+            .where(F.col("code").between(F.col("_lo"), F.col("_hi"))).select(start, end, "code"))
+
+
 def match_codes_to_conditions(codes: DataFrame, registry: DataFrame, code_col: str = "code",
                               exact_col: str = "exact_codes", start: str = "range_start",
                               end: str = "range_end", extra_list: str | None = None) -> DataFrame:

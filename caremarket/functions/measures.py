@@ -87,12 +87,13 @@ def clean(c: Column | str) -> Column:
     return F.nullif(F.trim(col(c)), F.lit(""))
 
 
-def lookup(c: Column | str, mapping: dict[str, str] | None) -> Column:
-    """Label from a caller-supplied map; NULL when the key is unlisted."""
+def lookup(c: Column | str, mapping: dict[str, str], otherwise: str | None = None) -> Column:
+    """Label of a key from a map, or ``otherwise`` when the key is unlisted."""
+    label = F.lit(otherwise).cast("string")
     if not mapping:
-        return F.lit(None).cast("string")
+        return label
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.try_element_at(m, col(c))
+    return F.coalesce(F.try_element_at(m, col(c)), label)
 
 
 def combine_rows(*frames: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremarket.functions.measures import (band, combine_rows, dbl, dsum, pct, ratio, rnd,
+from caremarket.functions.measures import (band, combine_rows, dbl, dsum, lookup, pct, ratio, rnd,
                                            with_whole)
 
 LUNG_TESTS = ["94010", "94060", "94726", "94729"]
@@ -23,6 +23,14 @@ OFFICE_VISITS = ["99213", "99214"]
 OXYGEN = ["E0434", "E1392"]
 CORE_SPECIALTIES = ["Pulmonary Disease", "Internal Medicine", "Family Practice"]
 HIGH_BURDEN_STATES = ["TN", "KY", "MS", "WV"]
+# Clinical role of each lung test, and what referring specialties are to the seller of oxygen equipment.
+TEST_ROLES = {"94010": "First-line screening", "94060": "Diagnostic confirmation",
+              "94726": "Severity classification", "94729": "Ongoing monitoring"}
+OTHER_ROLE = "Other PFT"
+CHANNELS = {"Pulmonary Disease": "PRIMARY B2B", "Internal Medicine": "PRIMARY B2B", "Family Practice": "PRIMARY B2B",
+            "Nurse Practitioner": "KEY CHANNEL", "Sleep Medicine": "STRATEGIC BRIDGE"}
+OTHER_CHANNEL = "SECONDARY"
+
 
 def _everything():
     """A window over all rows of an already-aggregated (bounded) result."""
@@ -121,14 +129,13 @@ def pricing_inefficiency(svc: DataFrame, codes: Sequence[str] | None = LUNG_TEST
             .orderBy(F.col("markup").desc_nulls_last(), "code"))
 
 
-def clinical_density(svc: DataFrame, roles: dict[str, str] | None = None,
+def clinical_density(svc: DataFrame, roles: dict[str, str] = TEST_ROLES,
                      codes: Sequence[str] | None = LUNG_TESTS) -> DataFrame:
-    """Services per peak patient for each code, with a caller-supplied clinical role."""
-    from caremarket.functions.measures import lookup
+    """Services per peak patient for each code, with its clinical role."""
     ce = code_economics(svc, codes)
     return ce.select("code", "services", "peak_benes",
                      rnd(ratio("services", "peak_benes"), 2).alias("density"),
-                     lookup("code", roles).alias("role"))
+                     lookup("code", roles, OTHER_ROLE).alias("role"))
 
 
 def state_market(svc_state: DataFrame, codes: Sequence[str] | None = LUNG_TESTS) -> DataFrame:
@@ -323,9 +330,9 @@ def rental_lifecycle(dme: DataFrame, code: str = "E1392") -> DataFrame:
 
 
 def rental_amortization(dme: DataFrame, code: str = "E1392", cap: int = 36) -> DataFrame:
-    """Paid, billed and friction for one rental code by year and over the full cap."""
+    """Paid, billed and friction for one rental code in each of three years, and over the full cap."""
     r = simple_rates(dme, code)
-    periods = [("year 1", 12), ("year 2", 24), ("year 3", 36), ("cap", int(cap))]
+    periods = [(f"Month {12 * y - 11:02d}-{12 * y} (Year {y})", 12) for y in (1, 2, 3)] + [(f"Full {cap}-Month Cap", int(cap))]
     out = r.select("a", "s", F.inline(F.array(*[
         F.struct(F.lit(p).alias("period"), F.lit(m).cast("int").alias("months")) for p, m in periods])))
     return (out.withColumn("paid", rnd(F.col("a") * F.col("months"), 2))
@@ -339,13 +346,14 @@ def dme_state_market(dme: DataFrame, codes: Sequence[str] | None = OXYGEN) -> Da
     t = dme_totals()
     per = _codes(dme, codes).groupBy("state").agg(
         *[t[n].alias(n) for n in ("months", "benes", "referrers", "allowed", "submitted")],
-        F.sum(F.when(F.col("ruca_category") == "Rural", F.col("months"))).cast("double").alias("rural_months"))
+        F.coalesce(F.sum(F.when(F.col("ruca_category") == "Rural", F.col("months"))), F.lit(0)).cast("double")
+        .alias("rural_months"))
     w = Window.orderBy(F.col("allowed").desc_nulls_last())
     rank = F.rank().over(w)
     return (per.select("state", "months", "benes", "referrers", "allowed", "submitted",
                        rnd(ratio("allowed", "months"), 2).alias("weighted_rate"),
                        rnd(ratio("submitted", "allowed"), 2).alias("markup"),
-                       "rural_months", pct(F.coalesce("rural_months", F.lit(0.0)), "months", 1).alias("rural_pct"),
+                       "rural_months", pct("rural_months", "months", 1).alias("rural_pct"),
                        rank.cast("int").alias("rank"))
             .withColumn("tier", F.when(F.col("rank") <= 4, 1).when(F.col("rank") <= 10, 2)
                         .otherwise(3).cast("int")))
@@ -372,10 +380,9 @@ def rural_burden(dme: DataFrame, high_burden: Sequence[str] = HIGH_BURDEN_STATES
                       F.coalesce(F.col("state").isin(list(high_burden)), F.lit(False)).alias("high_burden"))
 
 
-def referral_channels(dme: DataFrame, labels: dict[str, str] | None = None,
+def referral_channels(dme: DataFrame, labels: dict[str, str] = CHANNELS,
                       codes: Sequence[str] | None = OXYGEN) -> DataFrame:
-    """Per referring specialty: months, spend, share of the whole market, referrers, rank."""
-    from caremarket.functions.measures import lookup
+    """Per referring specialty: months, spend, share of the whole market, referrers, rank and sales channel."""
     t = dme_totals()
     g = with_whole(_codes(dme, codes), ["specialty"],
                    {n: t[n] for n in ("months", "allowed", "referrers")})
@@ -384,7 +391,7 @@ def referral_channels(dme: DataFrame, labels: dict[str, str] | None = None,
     return named.select("specialty", "months", "allowed",
                         pct("allowed", "whole_allowed", 2).alias("share_pct"), "referrers",
                         F.rank().over(w).cast("int").alias("rank"),
-                        lookup("specialty", labels).alias("label"))
+                        lookup("specialty", labels, OTHER_CHANNEL).alias("label"))
 
 
 def core_specialty_share(dme: DataFrame, specialties: Sequence[str] = CORE_SPECIALTIES,

@@ -37,6 +37,14 @@ def as_reported(fact: DataFrame) -> DataFrame:
                          else F.col(c) for c in FACT_COLUMNS])
 
 
+def code_totals(rows: DataFrame, quantity: str = "services") -> DataFrame:
+    """Staged claim rows summed per state and code; NULL without values."""
+    return rows.groupBy("state", "code").agg(
+        F.sum("benes").alias("benes"), F.sum(quantity).alias("services"),
+        *([F.sum("providers").alias("providers")] if "providers" in rows.columns else []),
+        wsum(quantity, "avg_allowed").alias("allowed"), wsum(quantity, "avg_payment").alias("payment"))
+
+
 def _finish(agg: DataFrame, pairs: DataFrame | None, source: str, with_providers: bool) -> DataFrame:
     joined = agg if pairs is None else agg.join(pairs.select("code", *CONDITION_ATTRS), "code")
     return joined.select(
@@ -52,21 +60,14 @@ def _finish(agg: DataFrame, pairs: DataFrame | None, source: str, with_providers
 
 def geo_facts(geo: DataFrame, registry: DataFrame, source: str = "CMS_GEO") -> DataFrame:
     """State geo-service rows whose code is in a condition's range or exact list."""
-    agg = (state_rows(geo).groupBy("state", "code").agg(
-        F.sum("benes").alias("benes"), F.sum("services").alias("services"),
-        F.sum("providers").alias("providers"),
-        wsum("services", "avg_allowed").alias("allowed"),
-        wsum("services", "avg_payment").alias("payment")))
+    agg = code_totals(state_rows(geo))
     reg = active(registry).filter(F.col("has_geo_source"))
     return _finish(attach_conditions(agg, reg, keep=CONDITION_ATTRS), None, source, with_providers=True)
 
 
 def dme_facts(dme: DataFrame, registry: DataFrame, source: str = "CMS_DME") -> DataFrame:
     """Equipment rows whose code is in the DME list of a DME-flagged condition."""
-    agg = (dme.groupBy("state", "code").agg(
-        F.sum("benes").alias("benes"), F.sum("months").alias("services"),
-        wsum("months", "avg_allowed").alias("allowed"),
-        wsum("months", "avg_payment").alias("payment")))
+    agg = code_totals(dme, "months")
     reg = active(registry).filter(F.col("has_dme_source"))
     # array_distinct keeps one pair per code and condition without a shuffle.
     pairs = reg.withColumn("code", F.explode(F.array_distinct(
@@ -74,14 +75,15 @@ def dme_facts(dme: DataFrame, registry: DataFrame, source: str = "CMS_DME") -> D
     return _finish(agg, pairs, source, with_providers=False)
 
 
+def hospital_totals(hospital: DataFrame, setting: str) -> DataFrame:
+    """:func:`code_totals` of the hospital claims of one setting, by DRG or APC."""
+    return code_totals(hospital.filter(F.col("setting") == setting).withColumnRenamed("group_code", "code"))
+
+
 def outpatient_facts(hospital: DataFrame, registry: DataFrame,
                      source: str = "CMS_HOSPITAL_OP") -> DataFrame:
     """Outpatient APC rows whose APC is in a hospital-flagged condition's range or list."""
-    op = hospital.filter(F.col("setting") == "OUTPATIENT").withColumnRenamed("group_code", "code")
-    agg = (op.groupBy("state", "code").agg(
-        F.sum("benes").alias("benes"), F.sum("services").alias("services"),
-        wsum("services", "avg_allowed").alias("allowed"),
-        wsum("services", "avg_payment").alias("payment")))
+    agg = hospital_totals(hospital, "OUTPATIENT")
     reg = active(registry).filter(F.col("has_hospital_source"))
     matched = attach_conditions(agg, reg, extra_list="apc_codes", keep=CONDITION_ATTRS)
     return _finish(matched, None, source, with_providers=False)
@@ -94,11 +96,7 @@ def inpatient_facts(hospital: DataFrame, registry: DataFrame,
     Discharges stand for beneficiaries and services; the average total
     payment is the allowed amount.
     """
-    ip = hospital.filter(F.col("setting") == "INPATIENT").withColumnRenamed("group_code", "code")
-    agg = (ip.groupBy("state", "code").agg(
-        F.sum("benes").alias("benes"), F.sum("services").alias("services"),
-        wsum("services", "avg_allowed").alias("allowed"),
-        wsum("services", "avg_payment").alias("payment")))
+    agg = hospital_totals(hospital, "INPATIENT")
     reg = active(registry).filter(F.col("has_hospital_source"))
     pairs = reg.withColumn("code", F.explode(F.array_distinct("drg_codes")))
     return _finish(agg, pairs, source, with_providers=False)

@@ -85,7 +85,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("consent_acknowledged", T.StringType()),
         T.StructField("submitted_at", T.TimestampType()),
         T.StructField("received_at", T.TimestampType())]),
+    "tenant_conditions": T.StructType([
+        T.StructField("request_id", T.LongType()), T.StructField("tenant_id", T.LongType()),
+        *_text("tenant_name", "condition_name"), T.StructField("tier", T.LongType()),
+        *_text("body_system", "b2b_target", "hcpcs_range_start", "hcpcs_range_end"),
+        *[T.StructField(c, T.ArrayType(T.StringType())) for c in ("hcpcs_codes", "dme_codes", "drg_codes", "apc_codes")],
+        T.StructField("requested_at", T.TimestampType())]),
 }
+# The release of the year before has the columns of the current one.
+RAW_SCHEMAS["geo_services_prior"] = RAW_SCHEMAS["geo_services"]
 
 
 def table_path(base: str, name: str) -> str:

@@ -1,5 +1,8 @@
 """Builders for small raw tables in the public-file layout (all text)."""
 
+import os
+import shutil
+
 from caremarket.sources.tables import RAW_SCHEMAS
 
 GEO_COLS = [f.name for f in RAW_SCHEMAS["geo_services"]]
@@ -63,6 +66,15 @@ def requests(spark, rows=None):
     return spark.createDataFrame(conv, RAW_SCHEMAS["condition_requests"])
 
 
+def copy_store(base: str, to: str, without: str = "") -> str:
+    """A folder of its own, writable whatever the mode of ``base``, with the raw tables but one."""
+    os.makedirs(to)
+    for name in os.listdir(base):
+        if name != without:
+            shutil.copyfile(os.path.join(base, name), os.path.join(to, name))
+    return to
+
+
 def scan_columns(df) -> list[list[str]]:
     """Columns each Parquet scan of ``df``'s physical plan reads (the plan's
     text shortens ReadSchema, so the scan nodes are asked directly)."""

@@ -9,6 +9,7 @@ from caremarket.plans.store import read_latest
 from caremarket.sources.provenance import append_provenance, record_provenance
 from caremarket.streaming.contacts import final_verdicts, start_validation
 from caremarket.operators.quality import validate_contacts
+from helpers import copy_store
 
 
 def test_provenance_rerun_appends_nothing(spark, scratch):
@@ -121,9 +122,8 @@ def test_new_registry_row_reaches_every_mart(spark, data_root, scratch):
 
 def test_tenants_keep_their_views_and_changed_files_are_seen(spark, data_root, scratch):
     """Each tenant's marts stay as they were until its own refresh, which notices a new request."""
-    import shutil
-    base, raw, name = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "raw"), "condition_requests.parquet"
-    shutil.copytree(base, raw, ignore=shutil.ignore_patterns(name))
+    base, name = os.path.join(data_root, "sf0.001"), "condition_requests.parquet"
+    raw = copy_store(base, os.path.join(scratch, "raw"), without=name)
     requests = spark.read.parquet(os.path.join(base, name))
     requests.write.parquet(os.path.join(raw, name))
 

@@ -2,13 +2,14 @@
 
 import json
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
 from caremarket.operators import copd, reports, specialty
 from caremarket.plans import queries
 from caremarket.plans.context import Warehouse
+from caremarket.sources.staging import stage_dme_referrals
+from helpers import copy_store, dme_row, raw
 
 MON = ("specialty string, domain string, monitoring_services double, total_services double, "
        "monitoring_pct double")
@@ -32,14 +33,30 @@ def test_tied_clusters_score_alike_after_a_repartition(spark, data_root):
     assert scores(w.spec_fact) == scores(w.spec_fact.repartition(7, F.rand(1)))
 
 
-def test_clinical_density_has_no_role_of_its_own(spark):
-    code = copd.LUNG_TESTS[0]
-    rows = spark.createDataFrame([(code, 30, 10, "O"), (code, 10, 16, "F")], "code string, services long, benes long, place string")
+def test_lung_tests_have_a_role_that_callers_may_replace(spark):
+    code = "94010"
+    rows = spark.createDataFrame([(code, 30, 10, "O"), (code, 10, 16, "F"), ("94799", 1, 1, "O")],
+                                 "code string, services long, benes long, place string")
     services = rows.selectExpr("code", "'lung test' AS description", "cast(services AS decimal(14,1)) AS services", "benes",
                                "place", "1L AS providers", *(f"cast(2 AS decimal(18,9)) AS avg_{c}"
                                                              for c in ("submitted", "allowed", "payment", "standardized")))
-    got = copd.clinical_density(services).first()
-    assert (got.code, got.services, got.peak_benes, got.density, got.role) == (code, 40, 16, 2.5, None)
+    got = {r.code: r for r in copd.clinical_density(services, codes=None).collect()}
+    assert tuple(got[code]) == (code, 40, 16, 2.5, "First-line screening") and got["94799"].role == "Other PFT"
+    assert copd.clinical_density(services, {code: "Mine"}).first().role == "Mine"
+
+
+def test_rental_years_stand_alone_and_channels_have_labels(spark):
+    claims = [dme_row(code="E1392", allowed="100", submitted="150", specialty="Pulmonary Disease", state="CA", ruca="Urban"),
+              dme_row(code="E1392", allowed="100", submitted="150", specialty="pulmonary disease", state="NY", ruca="Rural"),
+              dme_row(code="E1392", allowed="100", submitted="150", specialty="Sleep Medicine", state="NY", ruca="Urban")]
+    dme = stage_dme_referrals(raw(spark, "dme_referrals", claims))
+    assert [tuple(r) for r in copd.rental_amortization(dme).collect()] == [
+        ("Month 01-12 (Year 1)", 12, 1200, 1800, 600), ("Month 13-24 (Year 2)", 12, 1200, 1800, 600),
+        ("Month 25-36 (Year 3)", 12, 1200, 1800, 600), ("Full 36-Month Cap", 36, 3600, 5400, 1800)]
+    labels = {r.specialty: r.label for r in copd.referral_channels(dme).collect()}
+    assert labels == {"Pulmonary Disease": "PRIMARY B2B", "pulmonary disease": "SECONDARY", "Sleep Medicine": "STRATEGIC BRIDGE"}
+    rural = {r.state: (r.rural_months, r.rural_pct) for r in copd.dme_state_market(dme).collect()}
+    assert rural == {"CA": (0.0, 0.0), "NY": (12.0, 50.0)}
 
 
 def test_cohort_amounts_add_up(spark):
@@ -60,8 +77,8 @@ def test_merging_twice_adds_nothing(spark, data_root):
 
 
 def test_code_filters_reach_sorted_staged_files_and_new_input_is_seen(spark, data_root, scratch):
-    base, claims = os.path.join(scratch, "raw"), "dme_referrals.parquet"
-    shutil.copytree(os.path.join(data_root, "sf0.001"), base, ignore=shutil.ignore_patterns(claims))
+    claims = "dme_referrals.parquet"
+    base = copy_store(os.path.join(data_root, "sf0.001"), os.path.join(scratch, "raw"), without=claims)
     rows = spark.read.parquet(os.path.join(data_root, "sf0.001", claims))
     rows.write.parquet(os.path.join(base, claims))
     before = queries.dme_kpis(spark, base)
