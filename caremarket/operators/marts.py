@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caremarket.functions.measures import dbl, lsum, ratio, rnd
+from caremarket.functions.measures import band, clean, dbl, lsum, ratio, rnd, tcast
+from caremarket.functions.states import to_postal
 
 def totals() -> list:
     """benes, services, allowed and payment sums (NULL when all inputs are NULL)."""
@@ -78,6 +79,22 @@ def condition_states(fact: DataFrame, geography: DataFrame) -> DataFrame:
                     rnd(ratio("allowed", "benes"), 2).alias("allowed_per_patient")))
 
 
+def condition_localities(states: DataFrame, gpci: DataFrame) -> DataFrame:
+    """``condition_states`` with a row for each payment locality of the state and its own cost index and tier.
+
+    The totals are the state's and stand on each of its rows: don't add them up
+    over localities. A state without localities keeps one row.
+    """
+    index = tcast(clean("pw_gpci_with_floor"), "decimal(18,9)")
+    localities = gpci.where(clean("state").isNotNull()).select(
+        to_postal("state").alias("of"), clean("mac").alias("mac"), clean("locality_number").alias("locality_number"),
+        clean("locality_name").alias("locality_name"), index.cast("double").alias("gpci"),
+        band(index, [(1.1, "High"), (1.0, "Average")], "Low").alias("cost_tier"))
+    return states.drop("gpci", "cost_tier").join(localities, F.col("state") == F.col("of"), "left").select(
+        "condition_name", "state", "mac", "locality_number", "locality_name", "gpci", "cost_tier",
+        "benes", "services", "allowed", "payment", "allowed_per_patient")
+
+
 def condition_procedures(fact: DataFrame, procedures: DataFrame) -> DataFrame:
     """Per condition, code and source: volume, allowed and weighted rate.
 

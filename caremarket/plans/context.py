@@ -28,6 +28,7 @@ from caremarket.sources.tables import RawTables
 # How each claim table is staged, partitioned and sorted.
 STAGED = {
     "stg_geo_services": (lambda raw: staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code"]),
+    "stg_geo_services_prior": (lambda raw: staging.stage_geo_services(raw["geo_services_prior"]), ["geo_level"], ["code"]),
     "stg_dme_referrals": (lambda raw: staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code"]),
     "stg_hospital_claims": (lambda raw: staging.stage_hospital_claims(raw["inpatient_drg"], raw["outpatient_apc"]),
                             ["setting"], ["group_code"]),
@@ -101,6 +102,14 @@ class Warehouse:
             return stored.select(*staging.GEO_COLUMNS, "geo_desc")
         return staging.stage_geo_services(self.raw["geo_services"], drop_blank=False)
 
+    @cached_property
+    def geo_prior(self) -> DataFrame:
+        """The geography release of the year before."""
+        stored = self._stored("stg_geo_services_prior")
+        if stored is not None:
+            return stored.select(*staging.GEO_COLUMNS, "geo_desc")
+        return staging.stage_geo_services(self.raw["geo_services_prior"], drop_blank=False)
+
     @cached_property
     def geo_national(self) -> DataFrame:
         return staging.national(self.geo)

@@ -54,12 +54,12 @@ def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame], run_
     a complete new run.
     """
     sort_by = sort_by or {}
-    _publish_all(out, run_id, {name: (df, None, sort_by.get(name)) for name, df in tables.items()},
+    publish_all(out, run_id, {name: (df, None, sort_by.get(name)) for name, df in tables.items()},
                  parallel)
     return _manifest(spark, out, list(tables), run_id)
 
 
-def _publish_all(out: str, run_id: str,
+def publish_all(out: str, run_id: str,
                  tables: dict[str, tuple[DataFrame, list[str] | None, list[str] | None]],
                  parallel: int = 8) -> None:
     """Publish independent tables, (frame, partition_by, sort_by) each, from driver threads."""
@@ -98,7 +98,7 @@ def build_unified_fact(spark: SparkSession, base: str, out: str,
     stored_registry = read_latest(spark, out, "dim_condition_registry")
     registry = register_conditions(raw["condition_requests"], stored_registry)
     # The registry and the three staged tables are independent: written side by side.
-    _publish_all(out, run_id, {
+    publish_all(out, run_id, {
         "dim_condition_registry": (registry, None, None),
         "stg_geo_services": (staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code"]),
         "stg_dme_referrals": (staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code"]),
@@ -137,6 +137,21 @@ MART_VIEWS = {
 }
 
 
+def condition_marts(fact: DataFrame, geography: DataFrame, procedures: DataFrame) -> dict[str, DataFrame]:
+    """The seven condition marts of a fact, by the names they are stored under."""
+    scores = marts.opportunity_score(fact)
+    states = marts.condition_states(fact, geography)
+    return {
+        "mat_executive_kpis": marts.executive_kpis(fact),
+        "mat_opportunity_score": scores,
+        "mat_condition_national_summary": marts.condition_summary(fact, scores),
+        "mat_condition_source_breakdown": marts.condition_sources(fact),
+        "mat_condition_hcpcs_detail": marts.condition_procedures(fact, procedures),
+        "mat_condition_state_breakdown": states,
+        "mat_top_states_by_condition": marts.top_states(states),
+    }
+
+
 def refresh_condition_marts(spark: SparkSession, base: str, out: str,
                             run_id: str | None = None, tenant: str | None = None) -> DataFrame:
     """Rebuild the seven condition marts from the fact and register alias views.
@@ -151,17 +166,7 @@ def refresh_condition_marts(spark: SparkSession, base: str, out: str,
     raw = RawTables(spark, base)
     geography = dims.geography_dim(raw["gpci_localities"])
     procedures = dims.procedure_lookup(raw["hcpcs_codes"])
-    scores = marts.opportunity_score(fact)
-    states = marts.condition_states(fact, geography)
-    tables = {
-        "mat_executive_kpis": marts.executive_kpis(fact),
-        "mat_opportunity_score": scores,
-        "mat_condition_national_summary": marts.condition_summary(fact, scores),
-        "mat_condition_source_breakdown": marts.condition_sources(fact),
-        "mat_condition_hcpcs_detail": marts.condition_procedures(fact, procedures),
-        "mat_condition_state_breakdown": states,
-        "mat_top_states_by_condition": marts.top_states(states),
-    }
+    tables = condition_marts(fact, geography, procedures)
     sort_by = {"mat_condition_hcpcs_detail": ["condition_name", "allowed"],
                "mat_condition_state_breakdown": ["condition_name", "state"]}
     manifest = _write_all(spark, out, tables, run_id, sort_by)
@@ -282,7 +287,7 @@ def specialty_analytics_build(spark: SparkSession, base: str, out: str,
     geo = staging.stage_geo_services(raw["geo_services"])
     publish(geo, out, "stg_geo_services_spec", run_id, partition_by=["geo_level"], sort_by=["code"])
     geo = read_run(spark, out, "stg_geo_services_spec", run_id)
-    _publish_all(out, run_id, {
+    publish_all(out, run_id, {
         "dim_procedure_signal": (dims.procedure_signals(raw["hcpcs_codes"]), None, None),
         "dim_diagnosis_cluster": (dims.diagnosis_clusters(raw["icd10_codes"]), None, None),
         "dim_state_geography": (dims.geography_dim(raw["gpci_localities"]), None, None),

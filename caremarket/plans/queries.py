@@ -8,6 +8,8 @@ grows with them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ from caremarket.functions.states import state_crosswalk as _state_crosswalk
 from caremarket.operators import dashboard as db
 from caremarket.operators import dimensions as dims
 from caremarket.operators import copd, marts, sleep
-from caremarket.operators import quality, specialty as sp
+from caremarket.operators import profiles, providers, quality, releases, specialty as sp
 from caremarket.operators import reports as rp
 from caremarket.plans.context import Warehouse
+from caremarket.plans.releases import refresh_geo_totals
+from caremarket.plans.store import new_run_id, publish, read_run
+from caremarket.plans.tenants import build_tenant_markets
 from caremarket.sources import ontology, staging
 from caremarket.sources.registry import REGISTRY_COLUMNS
+from caremarket.sources.tables import table_path
 
 
 def _w(spark: SparkSession, base: str) -> Warehouse:
@@ -704,3 +710,60 @@ def monitoring_leaderboard(spark: SparkSession, base: str, k: int = 20) -> DataF
 
 def refill_leaderboard(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return rp.refill_leaderboard(refill_velocity(spark, base), k)
+
+
+# ------------------------------------- providers, releases and tenants
+
+def condition_localities(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return marts.condition_localities(marts.condition_states(w.fact, w.geography), w.raw["gpci_localities"])
+
+
+def referrer_targets(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return providers.referrer_targets(w.dme, w.raw["providers"], w.registry)
+
+
+def untapped_domains(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return providers.untapped_domains(w.spec_fact, w.raw["providers"])
+
+
+def underserved_demand(spark: SparkSession, base: str) -> DataFrame:
+    w = _w(spark, base)
+    return releases.underserved_demand(w.geo, w.geo_prior, w.registry)
+
+
+def release_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """What changes in the condition fact when the stored totals go from the prior release to the current one."""
+    from caremarket.plans import jobs
+    out = f"{jobs.store_root(spark, base)}/geography"
+    refresh_geo_totals(spark, table_path(base, "geo_services_prior"), out)
+    before, after = refresh_geo_totals(spark, table_path(base, "geo_services"), out)
+    return releases.release_changes(before, after, _w(spark, base).registry)
+
+
+def release_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Column profiles of both releases, each stored, and of the two together, merged from the stored ones."""
+    from caremarket.plans import jobs
+    out, run_id, stored = f"{jobs.store_root(spark, base)}/profiles", new_run_id(), {}
+    for scope, table in (("prior", "geo_services_prior"), ("current", "geo_services")):
+        publish(profiles.profile_sketches(_w(spark, base).raw[table]), out, table, run_id)
+        stored[scope] = read_run(spark, out, table, run_id)
+    stored["both"] = profiles.merge_sketches(*stored.values())
+    return reduce(DataFrame.unionByName, (profiles.read_sketches(p).select(F.lit(scope).alias("scope"), "*")
+                                          for scope, p in stored.items()))
+
+
+def tenant_market_build(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans import jobs
+    return build_tenant_markets(spark, base, f"{jobs.store_root(spark, base)}/tenants")
+
+
+def prepare_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    from caremarket.plans import jobs, warehouse
+    return warehouse.prepare_warehouse(spark, base, f"{jobs.store_root(spark, base)}/whole")
+
+
+def table_join_paths(spark: SparkSession, base: str) -> DataFrame:
+    return ontology.table_join_paths(_w(spark, base).raw["ontology"])

@@ -4,7 +4,8 @@ Each ``sql/<report>.sql`` file states what one report returns in plain SQL
 over the raw tables (registered as views under their names).  ``{staging}``
 is replaced by the shared staging steps of ``sql/_staging.sql``, ``{fact}`` by
 the condition fact of ``sql/_fact.sql``, ``{specialty}`` by the specialty fact
-and code signals of ``sql/_specialty.sql``, and
+and code signals of ``sql/_specialty.sql``, ``{providers}`` by the provider
+master, ``{prior}`` by the prior geography release, and
 ``{states}`` by the state crosswalk, and ``round_half(x, n)`` is written out
 as the same half-away-from-zero rounding the library uses.
 """
@@ -61,6 +62,9 @@ def _load() -> dict[str, str]:
     parts = {name[1:-4]: _fragment(name) for name in os.listdir(SQL_DIR)
              if name.startswith("_") and name.endswith(".sql")}
     parts["staging"] = parts["staging"].replace("{states}", _state_values())
+    # The release of the year before, staged like the current one.
+    geo = parts["staging"][parts["staging"].index("geo AS ("):parts["staging"].index("dme AS (")]
+    parts["prior"] = geo.replace("geo AS (", "geo_prior AS (", 1).replace("FROM geo_services", "FROM geo_services_prior")
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if not name.endswith(".sql") or name.startswith("_"):

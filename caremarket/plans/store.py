@@ -41,6 +41,12 @@ def publish(df: DataFrame, root: str, name: str, run_id: str,
     return path
 
 
+def finished_runs(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders of all committed versions of a table, oldest first."""
+    base = table_root(root, name)
+    return [d for d in list_dirs(spark, base) if d.startswith("run=") and path_exists(spark, f"{base}/{d}/_SUCCESS")]
+
+
 def latest_path(spark: SparkSession, root: str, name: str) -> str | None:
     base = table_root(root, name)
     runs = [d for d in list_dirs(spark, base) if d.startswith("run=")]

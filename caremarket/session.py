@@ -77,6 +77,16 @@ def folder_version(spark: SparkSession, path: str) -> str:
     return "\n".join(sorted(found))
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, tuple[str, str]]:
+    """Path and stamp (size and time) of every data file of a stored table, by its name in ``_metadata.file_path``."""
+    jvm, out = spark.sparkContext._jvm, {}
+    for name in spark.read.parquet(path).inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)).toString())
+        found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+        out[p.toUri().toString()] = p.toString(), f"{found.getLen()} {found.getModificationTime()}"
+    return out
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

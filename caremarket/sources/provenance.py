@@ -38,10 +38,14 @@ def _same_key(a: DataFrame, b: DataFrame):
 
 
 def read_stored_log(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The stored entries, one per key: two appends at once may both have stored a new one."""
     from caremarket.session import list_dirs
     if not any(n.startswith("batch=") for n in list_dirs(spark, folder)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).select(*COLUMNS)
+    rest = [c for c in COLUMNS if c not in KEY]
+    stored = spark.read.schema(schema).parquet(folder)
+    return (stored.groupBy(*KEY).agg(F.min(F.struct("ingested_at", *(c for c in rest if c != "ingested_at"))).alias("e"))
+            .select(*(F.col(f"e.{c}").alias(c) if c in rest else c for c in COLUMNS)))
 
 
 def append_provenance(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:

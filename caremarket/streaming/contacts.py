@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from caremarket.operators.quality import validate_contacts
 from caremarket.session import list_dirs, path_exists
@@ -39,6 +39,17 @@ def _writer(out: str):
     return write_batch
 
 
+def _arriving(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    return (spark.readStream.schema(RAW_SCHEMAS["contacts"])
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").parquet(landing))
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = writer.option("checkpointLocation", checkpoint).queryName(f"contacts_{uuid.uuid4().hex[:6]}")
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")).start()
+
+
 def start_validation(spark: SparkSession, landing: str, out: str, checkpoint: str,
                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the validation stream over the files of ``landing``.
@@ -46,13 +57,8 @@ def start_validation(spark: SparkSession, landing: str, out: str, checkpoint: st
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps polling the folder.
     """
-    src = (spark.readStream.schema(RAW_SCHEMAS["contacts"])
-           .option("maxFilesPerTrigger", files_per_batch)
-           .option("recursiveFileLookup", "true").parquet(landing))
-    w = (src.writeStream.foreachBatch(_writer(out))
-         .option("checkpointLocation", checkpoint).queryName(f"contacts_{uuid.uuid4().hex[:6]}"))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    src = _arriving(spark, landing, files_per_batch)
+    return _start(src.writeStream.foreachBatch(_writer(out)), checkpoint, available_now)
 
 
 def read_output(spark: SparkSession, out: str, status: str) -> DataFrame | None:
@@ -70,6 +76,32 @@ def read_output(spark: SparkSession, out: str, status: str) -> DataFrame | None:
     return spark.read.parquet(*paths)
 
 
+def start_latest_verdicts(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Keep each person's latest verdict up to date as their forms arrive, late and repeated ones included.
+
+    A person is an email address without its case and padding; forms without one
+    are left out. The running state is a row for each person, their latest form by
+    ``submitted_at`` and then id, and their number of forms. It has no watermark, for a
+    form counts however late it comes. Every batch stores the persons it changed.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/latest/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+    forms = _arriving(spark, landing, files_per_batch).withColumn("email", F.lower(F.trim("email_address"))).where("email != ''")
+    last = F.max(F.struct("submitted_at", "contact_id", "status", "reason")).alias("last")
+    latest = validate_contacts(forms, keep=["email", "submitted_at"]).groupBy("email").agg(last, F.count("*").alias("forms"))
+    return _start(latest.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
+
+
+def latest_verdicts(spark: SparkSession, out: str) -> DataFrame:
+    """The stored verdict of every person: of their updates, the one that counts the most forms."""
+    updates = read_output(spark, out, "latest")
+    if updates is None:
+        return spark.createDataFrame([], "email string, contact_id bigint, status string, reason string, submitted_at timestamp, forms bigint")
+    newest = updates.groupBy("email").agg(F.max_by("last", "forms").alias("last"), F.max("forms").alias("forms"))
+    return newest.select("email", "last.contact_id", "last.status", "last.reason", "last.submitted_at", "forms")
+
+
 def final_verdicts(spark: SparkSession, out: str) -> DataFrame:
     """The final verdict per contact over both outputs: the latest submission wins."""
     parts = [d for d in (read_output(spark, out, s) for s in OUTPUTS) if d is not None]
