@@ -25,13 +25,14 @@ from caremarket.sources.registry import register_conditions, with_hospital_group
 from caremarket.sources.tables import RawTables
 
 
-# How each claim table is staged, partitioned and sorted.
+# How each claim table is staged, partitioned and sorted. Files hold ranges of codes; the last
+# column spreads a frequent code over several.
 STAGED = {
-    "stg_geo_services": (lambda raw: staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code"]),
-    "stg_geo_services_prior": (lambda raw: staging.stage_geo_services(raw["geo_services_prior"]), ["geo_level"], ["code"]),
-    "stg_dme_referrals": (lambda raw: staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code"]),
+    "stg_geo_services": (lambda raw: staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code", "state"]),
+    "stg_geo_services_prior": (lambda raw: staging.stage_geo_services(raw["geo_services_prior"]), ["geo_level"], ["code", "state"]),
+    "stg_dme_referrals": (lambda raw: staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code", "npi"]),
     "stg_hospital_claims": (lambda raw: staging.stage_hospital_claims(raw["inpatient_drg"], raw["outpatient_apc"]),
-                            ["setting"], ["group_code"]),
+                            ["setting"], ["group_code", "ccn"]),
 }
 
 _OPEN: dict[tuple[str, str], "Warehouse"] = {}
@@ -89,7 +90,7 @@ class Warehouse:
         stored = read_latest(self.spark, self.store, name)
         if stored is None and self.version is not None and name in STAGED:
             stage, partition_by, sort_by = STAGED[name]
-            publish(stage(self.raw), self.store, name, new_run_id(), partition_by, sort_by)
+            publish(stage(self.raw), self.store, name, new_run_id(), partition_by, sort_by, by_range=True)
             stored = read_latest(self.spark, self.store, name)
         return stored
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from caremarket.operators import copd, dimensions as dims, marts, reports as rp
 from caremarket.operators import sleep, specialty as sp
 from caremarket.operators.facts import unified_fact
+from caremarket.plans.context import STAGED, Warehouse
 from caremarket.plans.store import new_run_id, publish, read_latest, read_run
 from caremarket.session import checkpoint_dir, folder_version
 from caremarket.sources import staging
@@ -54,24 +55,22 @@ def _write_all(spark: SparkSession, out: str, tables: dict[str, DataFrame], run_
     a complete new run.
     """
     sort_by = sort_by or {}
-    publish_all(out, run_id, {name: (df, None, sort_by.get(name)) for name, df in tables.items()},
-                 parallel)
+    publish_all(out, run_id, {name: (df, None, sort_by.get(name)) for name, df in tables.items()}, parallel)
     return _manifest(spark, out, list(tables), run_id)
 
 
-def publish_all(out: str, run_id: str,
-                 tables: dict[str, tuple[DataFrame, list[str] | None, list[str] | None]],
-                 parallel: int = 8) -> None:
-    """Publish independent tables, (frame, partition_by, sort_by) each, from driver threads."""
+def publish_all(out: str, run_id: str, tables: dict[str, tuple], parallel: int = 8) -> None:
+    """Publish independent tables from driver threads; each is a frame with what ``publish`` takes behind the run."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
-        futures = [pool.submit(publish, df, out, name, run_id, part, sort)
-                   for name, (df, part, sort) in tables.items()]
+        futures = [pool.submit(publish, df, out, name, run_id, *how) for name, (df, *how) in tables.items()]
         for f in futures:
             f.result()
 
 
 # One row for each finished build of the fact: its run and the raw files it read.
 BUILDS = "build_log"
+# The staged claim tables that the fact is made of.
+CLAIMS = ["stg_geo_services", "stg_dme_referrals", "stg_hospital_claims"]
 
 
 def merge_registry(spark: SparkSession, base: str, out: str, run_id: str | None = None) -> DataFrame:
@@ -100,18 +99,14 @@ def build_unified_fact(spark: SparkSession, base: str, out: str,
     # The registry and the three staged tables are independent: written side by side.
     publish_all(out, run_id, {
         "dim_condition_registry": (registry, None, None),
-        "stg_geo_services": (staging.stage_geo_services(raw["geo_services"]), ["geo_level"], ["code"]),
-        "stg_dme_referrals": (staging.stage_dme_referrals(raw["dme_referrals"]), None, ["code"]),
-        "stg_hospital_claims": (staging.stage_hospital_claims(raw["inpatient_drg"], raw["outpatient_apc"]),
-                                ["setting"], ["group_code"]),
+        **{name: (stage(raw), partition_by, sort_by, True) for name, (stage, partition_by, sort_by) in STAGED.items()
+           if name in CLAIMS},
     })
-    fact = unified_fact(*[read_run(spark, out, name, run_id) for name in (
-        "stg_geo_services", "stg_dme_referrals", "stg_hospital_claims", "dim_condition_registry")])
+    fact = unified_fact(*[read_run(spark, out, name, run_id) for name in (*CLAIMS, "dim_condition_registry")])
     publish(fact, out, "fact_condition_utilization", run_id, sort_by=["condition_name", "code"])
     publish(spark.createDataFrame([(run_id, base, version)], "run_id string, folder string, version string"),
             out, BUILDS, run_id)
-    return _manifest(spark, out, ["dim_condition_registry", "stg_geo_services", "stg_dme_referrals",
-                                  "stg_hospital_claims", "fact_condition_utilization"], run_id)
+    return _manifest(spark, out, ["dim_condition_registry", *CLAIMS, "fact_condition_utilization"], run_id)
 
 
 def current_fact(spark: SparkSession, base: str, out: str) -> DataFrame:
@@ -186,9 +181,8 @@ def register_views(spark: SparkSession, out: str, run_id: str, tenant: str | Non
 def copd_market_study(spark: SparkSession, base: str, out: str, run_id: str | None = None,
                       em_share: float | None = None, cap: int | None = None) -> DataFrame:
     """Stage lung tests, office visits and oxygen equipment, then write every COPD table."""
-    from caremarket.plans.context import Warehouse
     run_id = run_id or new_run_id()
-    w = Warehouse(spark, base)
+    w = Warehouse.of(spark, base)
     em_share = float(w.setting("COPD", "em_share_pct", 0.08)) if em_share is None else em_share
     cap = int(w.setting("COPD", "dme_cap_months", 36)) if cap is None else cap
     codes = copd.LUNG_TESTS + copd.OFFICE_VISITS
@@ -251,9 +245,8 @@ def copd_market_study(spark: SparkSession, base: str, out: str, run_id: str | No
 def sleep_market_study(spark: SparkSession, base: str, out: str,
                        run_id: str | None = None) -> DataFrame:
     """Stage sleep tests and CPAP devices, then write every sleep-apnea market table."""
-    from caremarket.plans.context import Warehouse
     run_id = run_id or new_run_id()
-    w = Warehouse(spark, base)
+    w = Warehouse.of(spark, base)
     publish(w.geo.where(F.col("code").isin(sleep.SLEEP_TESTS)), out, "sleep_stg_tests", run_id,
             partition_by=["geo_level"], sort_by=["code"])
     publish(w.dme.where(F.col("code").isin(sleep.DEVICES)), out, "sleep_stg_devices", run_id,
@@ -284,9 +277,7 @@ def specialty_analytics_build(spark: SparkSession, base: str, out: str,
     """Build the specialty star schema, the market views and the one-row report tables."""
     run_id = run_id or new_run_id()
     raw = RawTables(spark, base)
-    geo = staging.stage_geo_services(raw["geo_services"])
-    publish(geo, out, "stg_geo_services_spec", run_id, partition_by=["geo_level"], sort_by=["code"])
-    geo = read_run(spark, out, "stg_geo_services_spec", run_id)
+    geo = Warehouse.of(spark, base).geo
     publish_all(out, run_id, {
         "dim_procedure_signal": (dims.procedure_signals(raw["hcpcs_codes"]), None, None),
         "dim_diagnosis_cluster": (dims.diagnosis_clusters(raw["icd10_codes"]), None, None),

@@ -26,14 +26,19 @@ def table_root(root: str, name: str) -> str:
 
 
 def publish(df: DataFrame, root: str, name: str, run_id: str,
-            partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
+            partition_by: list[str] | None = None, sort_by: list[str] | None = None, by_range: bool = False) -> str:
     """Write one version of a table; returns its folder.
 
     Rows are sorted by the partition columns first: a partitioned write needs
-    that order, and would sort again and lose ``sort_by`` without it.
+    that order, and would sort again and lose ``sort_by`` without it. With
+    ``by_range`` each file holds its own range of that order, so that a filter
+    on the first column opens few files. Give large tables a last sort column
+    that tells the rows of a frequent key apart, or they all go to one task.
     """
     path = f"{table_root(root, name)}/run={run_id}"
-    out = df.sortWithinPartitions(*(partition_by or []), *sort_by) if sort_by else df
+    order = [*(partition_by or []), *(sort_by or [])]
+    out = df.repartitionByRange(*order) if by_range else df
+    out = out.sortWithinPartitions(*order) if sort_by else out
     w = out.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

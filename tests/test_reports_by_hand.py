@@ -85,8 +85,11 @@ def test_code_filters_reach_sorted_staged_files_and_new_input_is_seen(spark, dat
     plan = before._jdf.queryExecution().executedPlan().toString()
     assert "In(code, [" in plan.split("PushedFilters", 1)[1]
     old = before.collect()
-    for file in Warehouse.of(spark, base).geo.inputFiles():
+    ranges = []
+    for file in Warehouse.of(spark, base).dme.inputFiles():
         codes = [r.code for r in spark.read.parquet(file).select("code").collect()]
         assert codes == sorted(codes)
+        ranges.append((codes[0], codes[-1]))
+    assert all(last <= first for (_, last), (first, _) in zip(sorted(ranges), sorted(ranges)[1:]))
     rows.write.mode("append").parquet(os.path.join(base, claims))
     assert queries.dme_kpis(spark, base).collect() != old
