@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremarket.llm.columns import free_name
+
 #: Findings that stand alone, in the order that breaks ties, and the text they match.
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -113,7 +115,7 @@ def span_list(spans: Column) -> Column:
 def redact_credentials(documents: DataFrame, text_col: str = "text", mark: str = "[credential]") -> DataFrame:
     """The documents with every found span, or stretch of overlapping ones, replaced by ``mark``.
 
-    Texts without findings keep every character. ``n_chars`` follows the text
+    Texts without findings keep every character, NULL and empty ones included. ``n_chars`` follows the text
     where the column exists; other columns stay as they are.
     """
     text = F.col(text_col)
@@ -123,14 +125,15 @@ def redact_credentials(documents: DataFrame, text_col: str = "text", mark: str =
         before = F.substring(text, done.at + 1, span.start - done.at)
         return F.struct(F.greatest(done.at, span.end).alias("at"), F.when(
             apart, F.concat(done.parts, F.array(before))).otherwise(done.parts).alias("parts"))
-    found = find_credentials(documents, text_col, "__found")
+    spans = free_name(documents, "spans")
+    found = find_credentials(documents, text_col, spans)
+    cleaned = free_name(found, "cleaned")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    done = F.aggregate("__found", start, cut)
+    done = F.aggregate(spans, start, cut)
     rest = F.array(F.substring(text, done.at + 1, F.char_length(text)))
-    clean = found.withColumn("__clean", F.when(F.size("__found") > 0,
-                                               F.array_join(F.concat(done.parts, rest), mark)))
-    changed = {text_col: F.coalesce("__clean", text)}
+    clean = found.withColumn(cleaned, F.when(F.size(spans) > 0, F.array_join(F.concat(done.parts, rest), mark)))
+    changed = {text_col: F.coalesce(cleaned, text)}
     if "n_chars" in documents.columns:
-        changed["n_chars"] = F.when(F.col("__clean").isNull(), F.col("n_chars")).otherwise(
-            F.char_length("__clean").cast(documents.schema["n_chars"].dataType))
+        changed["n_chars"] = F.when(F.col(cleaned).isNull(), F.col("n_chars")).otherwise(
+            F.char_length(cleaned).cast(documents.schema["n_chars"].dataType))
     return clean.withColumns(changed).select(documents.columns)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremarket.llm.columns import free_name
 from caremarket.session import checkpoint_dir
 
 #: Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
@@ -222,13 +223,13 @@ def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, text_col:
 
     Hit runs longer than ``max_run`` words are cut from the text, and a document
     goes when hits make up more than ``max_share`` of its words. Other documents
-    keep every character. ``n_chars`` follows the text where the column exists.
+    keep every character, and NULL and empty texts stay as they are. ``n_chars`` follows the text where the column exists.
     """
-    found = find_benchmark_text(documents, benchmark, text_col, window=window, max_run=max_run,
-                                into="__found")
-    clean = found.where(F.col("__found.n_hit") <= max_share * F.col("__found.n_words"))
-    changed: dict[str, Column] = {text_col: F.coalesce("__found.kept_text", text_col)}
+    into = free_name(documents, "found")
+    found = find_benchmark_text(documents, benchmark, text_col, window=window, max_run=max_run, into=into)
+    clean = found.where(F.col(f"{into}.n_hit") <= max_share * F.col(f"{into}.n_words"))
+    changed: dict[str, Column] = {text_col: F.coalesce(f"{into}.kept_text", text_col)}
     if "n_chars" in documents.columns:
-        changed["n_chars"] = F.when(F.col("__found.kept_text").isNull(), F.col("n_chars")).otherwise(
-            F.char_length("__found.kept_text").cast(documents.schema["n_chars"].dataType))
+        changed["n_chars"] = F.when(F.col(f"{into}.kept_text").isNull(), F.col("n_chars")).otherwise(
+            F.char_length(f"{into}.kept_text").cast(documents.schema["n_chars"].dataType))
     return clean.withColumns(changed).select(documents.columns)

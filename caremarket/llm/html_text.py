@@ -29,6 +29,11 @@ MARKS = set("ad ads adsense advert advertisement adverts banner breadcrumb bread
 #: Marks of what can be longer than a short article: adverts, notices and reader comments.
 LONG_SIDES = set("ad ads adsense advert advertisement adverts banner comment comments consent cookie cookies disqus modal "
                  "newsletter notice popup promo related respond sponsor sponsored subscribe".split())
+#: Words that say where or in what such matter stands: "site-footer" and "comment-list" mark it, "related-work" doesn't.
+PLACES = set("area bar block bottom box container global header inner item left links list main page post posts right site top "
+             "wrap wrapper".split())
+#: Elements that such names can mark; a heading, paragraph or stretch inside a line is never side matter for its name.
+CONTAINERS = BLOCK - PARAGRAPH - {"hr"} | {"li", "td", "th"}
 #: A new element of the first kind ends an open one of the second, unless one of the third lies between.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"})}
@@ -136,13 +141,14 @@ class PageParser(HTMLParser):
                 or tag == "header" and not self._in_article())
 
     def _marks(self, tag: str, attrs: dict[str, str | None]) -> set[str]:
-        if tag in ("html", "body", "main"):
+        if tag not in CONTAINERS or tag == "main":
             return set()
-        names = set(_NAME(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
-        marks = names & MARKS
+        names = (set(_NAME(name)) for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split())
+        words = set().union(*(name for name in names if name <= MARKS | PLACES))
+        marks = words & MARKS
         if tag == "form" or (attrs.get("role") or "").lower() == "form":
             marks.add("form")
-        if "header" in names and not self._in_article():
+        if "header" in words and not self._in_article():
             marks.add("header")
         return marks
 

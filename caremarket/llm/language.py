@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -10,14 +9,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremarket.llm.byte_bpe import default_ranks, read_ranks
 from caremarket.llm.word_table import WordTable
 
-#: A word is a run of letters; other characters say nothing about the language.
-_WORDS = re.compile(r"[^\W\d_]+").findall
+#: A word is a letter and the letters and combining marks behind it; other characters say nothing about the language.
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*").findall
 UNKNOWN = "und"
 #: Words remembered by a worker, and bytes of a word up to which chances can't get too small for a plain number.
 CACHED, WORD = 400_000, 48

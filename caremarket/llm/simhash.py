@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caremarket.llm.columns import free_name
 from caremarket.llm.components import connected_components
 from caremarket.session import checkpoint_dir
 
@@ -135,18 +136,19 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
                          shingle: int = 3, distance: int = 2) -> DataFrame:
     """The documents without near copies: of each SimHash group the row with the smallest id stays.
 
-    Among rows of one id the smallest text hash stays, and of exact repeated
+    NULL and empty texts are copies of each other. Among rows of one id the smallest text hash stays, and of exact repeated
     rows one. Rows with a NULL id stand behind all others. Columns and their
     order are those of ``documents``; only ids and hashes are compared, and
     texts move once, to meet the ids that stay.
     """
     checkpoint_dir(documents.sparkSession)
-    key = {"__key": F.coalesce(F.col(id_col).cast("string"), F.lit("null")), "__hash": F.xxhash64(text_col)}
+    named, hashed = free_name(documents, "key"), free_name(documents, "hash")
+    key = {named: F.coalesce(F.col(id_col).cast("string"), F.lit("null")), hashed: F.xxhash64(text_col)}
     prints = documents.select(
-        F.col(id_col).alias("id"), *(c.alias(k) for k, c in key.items()),
+        F.col(id_col).alias("id"), *(c.alias(k) for k, c in zip(("key", "hash"), key.values())),
         fingerprint(F.col(text_col), shingle).alias("fingerprint")).checkpoint()
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "__hash", "__key"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "hash", "key"))
     kept = (prints.join(_components(prints, "id", distance), "fingerprint")
-            .groupBy("root").agg(first.alias("kept")).select("kept.__key", "kept.__hash"))
-    return (documents.withColumns(key).join(kept, ["__key", "__hash"], "left_semi")
-            .dropDuplicates(["__key", "__hash"]).select(*(documents[c] for c in documents.columns)))
+            .groupBy("root").agg(first.alias("kept")).select(F.col("kept.key").alias(named), F.col("kept.hash").alias(hashed)))
+    return (documents.withColumns(key).join(kept, [named, hashed], "left_semi")
+            .dropDuplicates([named, hashed]).select(documents.columns))

@@ -61,7 +61,7 @@ def test_language_on_held_out_texts(spark):
     docs = spark.createDataFrame(train, "doc_id long, text string, lang string")
     model = language.fit_on_documents(docs)
     rows = [(text(rng, lang, size=size), lang) for lang in SYLLABLES for size in (2, 50)]
-    rows += [("ka" * 5000, "aa"), (None, "und"), ("", "und"), ("12 - 34!", "und")]
+    rows += [("ka" * 5000, "aa"), (None, "und"), ("", "und"), ("12 - 34!", "und"), ("½ ² Ⅷ ① \u0301", "und")]
     found = (spark.createDataFrame(rows, "text string, lang string")
              .withColumn("found", language.detect_language(F.col("text"), model, spark)).collect())
     assert [r.found.lang for r in found] == [r.lang for r in found]
@@ -108,3 +108,7 @@ def test_neighbours_with_ties_and_odd_vectors(spark):
         (0, 1, 1), (0, 2, 2), (0, 3, 3), (0, 4, 4), (0, 5, 5),
         (3, 1, 0), (3, 2, 1), (3, 3, 2), (3, 4, 4), (3, 5, 5), (300, 1, 301)]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_combining_marks_stay_in_their_words():
+    assert language.words("हिन्दी भाषा, ภาษาไทย: n\u0303a 3") == ["हिन्दी", "भाषा", "ภาษาไทย", "n\u0303a"]

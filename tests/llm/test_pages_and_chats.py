@@ -30,6 +30,14 @@ def test_articles_and_whole_pages_marked_like_side_matter():
         assert main_text(page).count(LONG.strip()) == 2, page[:60]
 
 
+def test_article_parts_named_like_side_matter_stay():
+    parts = ['<h2 id="social-impact">{}</h2>', '<section id="related-work"><p>{}</section>', '<p class="notice-period">{}</p>',
+             '<div class="widget-content"><p>{}</div>', 'A line <span id="comment-1">{}</span> goes on']
+    for part in parts:
+        page = f'<body><div><h1>Title</h1><p>{LONG}<p>{LONG}{part.format("Kept words.")}<p>{LONG}</div><div class="site-footer">us</div>'
+        assert main_text(page).count("Kept words.") == 1 and not main_text(page).endswith("us"), part
+
+
 def test_siblings_of_the_best_container_stay():
     page = f"<body><h2>Title</h2><div><p>{LONG}<p>{LONG}</div><div><p>{LONG}</div><div><a href=x>{LONG}</a></div></body>"
     assert main_text(page) == "\n\n".join(["Title", *[LONG.strip()] * 3])
