@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caremarket.llm import toxicity
 from caremarket.llm.byte_bpe import encode_documents
+from caremarket.llm.columns import free_name
 from caremarket.llm.credentials import redact_credentials
 from caremarket.llm.decontamination import remove_benchmark_text
 from caremarket.llm.simhash import drop_near_duplicates
@@ -21,10 +22,14 @@ from caremarket.session import scratch_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects; it learns from the labelled ones."""
+    """Drop the documents that the toxicity classifier rejects; it learns from the labelled ones.
+
+    NULL and empty texts score like any text without words, and stay.
+    """
     model = toxicity.fit_on_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = docs.withColumn("__score", toxicity.toxicity_score(F.col("text"), model, spark))
-    return scored.where(F.col("__score") < toxicity.CUT).select(docs.columns)
+    score = free_name(docs, "score")
+    scored = docs.withColumn(score, toxicity.toxicity_score(F.col("text"), model, spark))
+    return scored.where(F.col(score) < toxicity.CUT).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
