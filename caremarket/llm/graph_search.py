@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from caremarket.session import checkpoint_dir
 
-#: Distinct vectors in a shard on average, and queries searched together.
-SHARD_ROWS, QUERY_BLOCK = 4000, 1000
+#: Distinct vectors in a shard on average. A search visits hardly more of a large shard than of a small one, so fewer
+#: and larger shards save work, as long as a task can build one.
+SHARD_ROWS = 16_000
+#: Queries that one copy of a shard serves, and that walk together.
+QUERY_BLOCK, TOGETHER = 8000, 1000
 #: Edges of a node, width of the beam, and how much nearer a kept neighbour must be to replace another.
 DEGREE, BEAM, ALPHA = 32, 80, 1.2
 #: Nodes added to a graph at once.
@@ -168,8 +171,9 @@ def _searcher(k: int):
     def search(table: pa.Table) -> pa.Table:
         row = table.select(["vectors", "edges", "ids", "ends", "query_ids", "queries"]).to_pylist()[0]
         query_ids = np.array(row["query_ids"], np.int64)
-        queries = np.array(row["queries"], np.float64)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), _Shard.of(row).nearest(query_ids, queries, k))))
+        queries, shard = np.array(row["queries"], np.float64), _Shard.of(row)
+        found = [shard.nearest(query_ids[at:at + TOGETHER], queries[at:at + TOGETHER], k) for at in range(0, len(queries), TOGETHER)]
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
     return search
 
 
