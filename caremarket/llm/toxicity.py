@@ -22,6 +22,8 @@ BUCKETS, DIM, FILTERS, WIDTHS = 1 << 15, 12, 8, (1, 2, 3)
 FEATURES = 4
 #: The score at which a text counts as toxic, in every language.
 CUT = 0.7
+#: Fewest rows kept back of either class that give a language a threshold of its own.
+CALIBRATING = 10
 #: Words of a text scored at once.
 BLOCK = 1 << 15
 
@@ -122,7 +124,8 @@ def fit_toxicity(rows: list[tuple[str | None, str | None, int]], epochs: int = 2
     """Train on (text, language, 0 or 1) rows, a bounded sample.
 
     A fifth of the rows is kept back to set each language's threshold, halfway
-    between the scores that part the two classes with the fewest errors. The
+    between the scores that part the two classes with the fewest errors; languages
+    with few such rows take the one of all rows together. The
     language only groups training rows: scoring infers it from the words.
     Without rows of both classes, every text scores under CUT.
     """
@@ -153,7 +156,8 @@ def fit_toxicity(rows: list[tuple[str | None, str | None, int]], epochs: int = 2
     overall = _threshold(odds, toxic[held], 0.0)
     for lang in range(len(names)):
         own = of[held] == lang
-        model.thresholds[lang] = _threshold(odds[own], toxic[held][own], overall)
+        enough = min(np.sum(toxic[held][own] == y) for y in (0, 1)) >= CALIBRATING
+        model.thresholds[lang] = _threshold(odds[own], toxic[held][own], overall) if enough else overall
     return model
 
 
