@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caremarket.functions.codes import code_domain, code_specialty, norm_code
-from caremarket.functions.measures import band, dbl, dsum, pct, ratio, rnd
+from caremarket.functions.measures import band, col, dbl, dsum, pct, ratio, rnd
 from caremarket.sources.staging import national, state_rows
 
 CATCH_ALL = "Other Chronic / Clinical"
@@ -76,9 +76,9 @@ def specialty_fact(geo: DataFrame) -> DataFrame:
                       "allowed", "payment")
 
 
-def _total(column: str):
+def _total(column: Column | str):
     """Sum of a double column that doesn't depend on the order of its rows."""
-    return F.sum(F.col(column).cast("decimal(38,6)")).cast("double")
+    return F.sum(col(column).cast("decimal(38,6)")).cast("double")
 
 
 def _per_code(fact: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _per_code(fact: DataFrame) -> DataFrame:
 def market_dynamics(fact: DataFrame, geo: DataFrame) -> DataFrame:
     """State-row patients of a specialty and code as a share of national patients, capped at 1."""
     spec = fact.groupBy("specialty", "domain", "code").agg(
-        F.sum("services").alias("services"), F.sum("benes").cast("bigint").alias("state_benes"))
+        _total("services").alias("services"), F.sum("benes").cast("bigint").alias("state_benes"))
     nat = national(geo).groupBy("code").agg(F.sum("benes").cast("bigint").alias("national_benes"))
     r = rnd(ratio("state_benes", "national_benes"), 4)
     return (spec.join(nat, "code", "left")
@@ -104,8 +104,8 @@ def specialty_activity(fact: DataFrame) -> DataFrame:
     """Totals, spend per patient and density per specialty and domain."""
     per = fact.groupBy("specialty", "domain").agg(
         F.countDistinct("code").cast("bigint").alias("codes"),
-        F.sum("services").alias("services"), F.sum("benes").cast("bigint").alias("benes"),
-        F.sum("allowed").alias("allowed"), F.sum("payment").alias("payment"))
+        _total("services").alias("services"), F.sum("benes").cast("bigint").alias("benes"),
+        _total("allowed").alias("allowed"), _total("payment").alias("payment"))
     return per.select("*", rnd(ratio("payment", "benes"), 2).alias("spend_per_patient"),
                       rnd(ratio("services", "benes"), 2).alias("density"))
 
@@ -122,8 +122,8 @@ def economic_intensity(activity: DataFrame, min_benes: int = 50) -> DataFrame:
 
 def specialty_top_procedures(fact: DataFrame, signals: DataFrame, k: int = 10) -> DataFrame:
     """Each specialty's codes ranked by services and by spend; keep service rank <= k (ties kept)."""
-    per = fact.groupBy("specialty", "code").agg(F.sum("services").alias("services"),
-                                                F.sum("payment").alias("payment"))
+    per = fact.groupBy("specialty", "code").agg(_total("services").alias("services"),
+                                                _total("payment").alias("payment"))
     ws = Window.partitionBy("specialty").orderBy(F.col("services").desc_nulls_last())
     wp = Window.partitionBy("specialty").orderBy(F.col("payment").desc_nulls_last())
     ranked = (per.join(signals.select("code", "description"), "code", "left")
@@ -159,10 +159,10 @@ def monitoring_intensity(fact: DataFrame, signals: DataFrame, min_services: floa
     j = fact.join(signals.select("code", "monitoring"), "code", "left")
     mon = F.coalesce(F.col("monitoring"), F.lit(False))
     per = j.groupBy("specialty", "domain").agg(
-        F.sum(F.when(mon, F.col("services")).otherwise(F.lit(0.0))).alias("monitoring_services"),
-        F.sum("services").alias("total_services"),
-        F.sum(F.when(mon, F.col("payment")).otherwise(F.lit(0.0))).alias("monitoring_spend"),
-        F.sum("payment").alias("total_spend"))
+        _total(F.when(mon, F.col("services")).otherwise(F.lit(0.0))).alias("monitoring_services"),
+        _total("services").alias("total_services"),
+        _total(F.when(mon, F.col("payment")).otherwise(F.lit(0.0))).alias("monitoring_spend"),
+        _total("payment").alias("total_spend"))
     return (per.where(F.col("total_services") > min_services)
             .select("specialty", "domain", "monitoring_services", "total_services",
                     "monitoring_spend", "total_spend",
@@ -173,11 +173,11 @@ def site_of_care_split(fact: DataFrame) -> DataFrame:
     """Facility against office services and spend per specialty and domain."""
     fac = F.col("place") == "F"
     per = fact.groupBy("specialty", "domain").agg(
-        F.sum(F.when(fac, F.col("services")).otherwise(F.lit(0.0))).alias("facility_services"),
-        F.sum(F.when(~fac | F.col("place").isNull(), F.col("services")).otherwise(F.lit(0.0))).alias("office_services"),
-        F.sum(F.when(fac, F.col("payment")).otherwise(F.lit(0.0))).alias("facility_spend"),
-        F.sum(F.when(~fac | F.col("place").isNull(), F.col("payment")).otherwise(F.lit(0.0))).alias("office_spend"),
-        F.sum("services").alias("_services"))
+        _total(F.when(fac, F.col("services")).otherwise(F.lit(0.0))).alias("facility_services"),
+        _total(F.when(~fac | F.col("place").isNull(), F.col("services")).otherwise(F.lit(0.0))).alias("office_services"),
+        _total(F.when(fac, F.col("payment")).otherwise(F.lit(0.0))).alias("facility_spend"),
+        _total(F.when(~fac | F.col("place").isNull(), F.col("payment")).otherwise(F.lit(0.0))).alias("office_spend"),
+        _total("services").alias("_services"))
     return per.select("specialty", "domain", "facility_services", "office_services",
                       "facility_spend", "office_spend",
                       pct("office_services", "_services", 1).alias("office_pct"))
@@ -198,8 +198,8 @@ def drug_intensity(fact: DataFrame, signals: DataFrame) -> DataFrame:
     """Part B drug codes (J and Q) per specialty: administrations, patients, spend, spend per patient."""
     drugs = fact.where(F.col("code").startswith("J") | F.col("code").startswith("Q"))
     per = drugs.groupBy("specialty", "domain", "code").agg(
-        F.sum("services").alias("administrations"), F.sum("benes").cast("bigint").alias("patients"),
-        F.sum("payment").alias("spend"))
+        _total("services").alias("administrations"), F.sum("benes").cast("bigint").alias("patients"),
+        _total("payment").alias("spend"))
     return (per.join(signals.select("code", "description"), "code")
             .select("specialty", "domain", "code", "description", "administrations", "patients",
                     "spend", rnd(ratio("spend", "patients"), 2).alias("spend_per_patient")))
@@ -216,7 +216,7 @@ def drug_pareto(drugs: DataFrame, k: int = 15, base: str = "all", ties: bool = F
     if base not in ("all", "top"):
         raise ValueError("base must be 'all' or 'top'")
     per = (drugs.where(F.col("domain") == domain).groupBy("code")
-           .agg(F.sum("spend").alias("spend")))
+           .agg(_total("spend").alias("spend")))
     order = Window.orderBy(F.col("spend").desc_nulls_last(), F.col("code").asc())
     ranked = (per.withColumn("rank", F.row_number().over(order).cast("int"))
               .withColumn("_all", F.sum("spend").over(_everything())))
@@ -312,8 +312,8 @@ def evidence_hub(spark, fact: DataFrame, signals: DataFrame, clusters: DataFrame
     """Anchor diseases paired with their procedure signal: services, patients, density, allowed."""
     j = _anchored(spark, _per_code(fact), signals, clusters, anchors)
     per = j.groupBy("disease_state", "body_system", "category", "signal", "specialty").agg(
-        F.sum("services").alias("services"), F.sum("benes").cast("bigint").alias("benes"),
-        F.sum("allowed").alias("allowed"))
+        _total("services").alias("services"), F.sum("benes").cast("bigint").alias("benes"),
+        _total("allowed").alias("allowed"))
     return per.select("disease_state", "body_system", "category", "signal", "specialty",
                       "services", "benes", rnd(ratio("services", "benes"), 2).alias("density"),
                       "allowed")
@@ -333,8 +333,8 @@ def condition_deep_dive(spark, fact: DataFrame, signals: DataFrame, clusters: Da
     mean dominance percent over fact rows (missing dominance counts 0)."""
     j = _anchored(spark, _with_dominance(fact, dynamics), signals, clusters, anchors)
     per = j.groupBy("disease_state", "body_system", "specialty").agg(
-        F.sum("benes").cast("bigint").alias("patients"), F.sum("services").alias("services"),
-        F.sum("allowed").alias("allowed"), F.sum("dom_rows").alias("_dr"), F.sum("rows").alias("_r"))
+        F.sum("benes").cast("bigint").alias("patients"), _total("services").alias("services"),
+        _total("allowed").alias("allowed"), F.sum("dom_rows").alias("_dr"), F.sum("rows").alias("_r"))
     return per.select("disease_state", "body_system", "specialty", "patients", "services",
                       rnd(ratio("allowed", "patients"), 2).alias("allowed_per_patient"),
                       rnd(ratio("services", "patients"), 2).alias("density"),
@@ -354,8 +354,8 @@ def cluster_score(spark, fact: DataFrame, signals: DataFrame, clusters: DataFram
     """
     j = _anchored(spark, _with_dominance(fact, dynamics), signals, clusters, anchors)
     per = (j.groupBy("disease_state", "body_system", "specialty", "domain").agg(
-        F.sum("benes").cast("bigint").alias("patients"), F.sum("services").alias("services"),
-        F.sum("payment").alias("spend"), F.sum("dom_rows").alias("_dr"), F.sum("rows").alias("_r"))
+        F.sum("benes").cast("bigint").alias("patients"), _total("services").alias("services"),
+        _total("payment").alias("spend"), F.sum("dom_rows").alias("_dr"), F.sum("rows").alias("_r"))
         .where(F.col("patients") >= 1)
         .withColumn("density", rnd(ratio("services", "patients"), 2))
         .withColumn("_dom", ratio("_dr", "_r")))
@@ -431,17 +431,17 @@ def monitoring_proxy(fact: DataFrame, signals: DataFrame, clusters: DataFrame) -
     rules = _monitoring_rules()
     base = (fact.join(signals.where("monitoring").select("code"), "code")
             .groupBy("specialty", "domain", "code")
-            .agg(F.sum("services").alias("services"), F.sum("benes").alias("benes"),
-                 F.sum("payment").alias("spend")))
+            .agg(_total("services").alias("services"), F.sum("benes").alias("benes"),
+                 _total("payment").alias("spend")))
     base = base.withColumn("rule", F.explode(_rule_ids([(i, c) for i, _, c in rules])))
     dis = (_diseases(clusters).where(F.col("disease_state") != CATCH_ALL)
            .withColumn("rule", F.explode(_rule_ids([(i, d) for i, d, _ in rules]))))
     m = dis.join(base, "rule").dropDuplicates(["disease_state", "body_system", "specialty", "code"])
     per = m.groupBy("disease_state", "body_system").agg(
         F.countDistinct("code").cast("bigint").alias("monitoring_codes"),
-        F.sum("services").alias("monitoring_services"),
+        _total("services").alias("monitoring_services"),
         F.sum("benes").cast("bigint").alias("monitoring_benes"),
-        F.sum("spend").alias("monitoring_spend"),
+        _total("spend").alias("monitoring_spend"),
         F.sum(F.when(ratio("services", "benes") >= 4, 1).otherwise(0)).cast("bigint")
         .alias("high_frequency_codes"))
     dens = ratio("monitoring_services", "monitoring_benes")
