@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Bytes of text in a block, and of text whose n-grams one task adds up, on average.
-BLOCK_BYTES, SHARD_BYTES = 4_000_000, 16_000_000
+BLOCK_BYTES, SHARD_BYTES = 4_000_000, 8_000_000
 #: How many tokens the shorter context's opinion weighs, for n-grams of 2 words, 3 words and so on.
 PRIOR = (500.0, 30.0, 10.0, 5.0)
 #: The token behind the last word; no word holds a space.
@@ -267,7 +267,7 @@ def score_texts(documents: DataFrame, counted: Column, id_col: str = "doc_id", t
                             F.coalesce(counted, F.lit(False)).alias("counted"))
     held = int(rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0])
     blocks, shards = math.ceil((held + 1) / BLOCK_BYTES), math.ceil((held + 1) / SHARD_BYTES)
-    bits = min(64, held.bit_length() + 20)
+    bits = min(64, held.bit_length() + 18)
     total, distinct = vocabulary_size(rows.where("counted").select("text"), shards)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
     answers = (dealt.groupBy("block").applyInArrow(_asker(order, bits, shards), REQUEST)
