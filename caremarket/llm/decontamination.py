@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import math
+import pickle
 import re
-from collections.abc import Iterator
+import uuid
+from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caremarket.llm.columns import free_name
-from caremarket.session import checkpoint_dir
+from caremarket.session import scratch_dir
 
 #: Words are runs of digits, letters and non-ASCII characters, A-Z lower-cased.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                     for c in range(256))
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-#: Most words of test items in one automaton: some 60 MB in each Python worker.
+#: Words of test items in one automaton, about: some 60 MB in each Python worker.
 BLOCK_WORDS = 100_000
+#: Windows of a test item in one piece; longer items are cut into pieces that overlap by a window less a word.
+PIECE_WINDOWS = 1_000
 
 RESULT = ("struct<n_words:bigint,n_hit:bigint,items:array<bigint>,"
           "runs:array<struct<first:int,last:int>>,kept_text:string>")
@@ -145,43 +152,72 @@ def _without(text: str, runs: list[list[int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list]:
-    """Test items in blocks of a bounded number of words."""
-    block, held = [], 0
-    for item, text in benchmark.select(F.col(id_col).cast("long"), text_col).toLocalIterator():
-        sequence = words(text)
-        if block and held + len(sequence) > BLOCK_WORDS:
-            yield block
-            block, held = [], 0
-        block.append((item, sequence))
-        held += len(sequence)
-    yield block
-
-
-def _scanner(automaton, max_run: int, max_share: float):
-    """A column function that adds one automaton's matches to those found so far."""
-    def scan_one(text: str | None, items: set, runs: list[list[int]]) -> dict:
-        sequence = words(text)
-        found, covered = automaton.value.match(sequence)
-        runs = _merged(runs + covered) if runs else covered
-        hit = sum(last - first + 1 for first, last in runs)
-        over = runs if hit > max_share * len(sequence) else [r for r in runs if r[1] - r[0] + 1 > max_run]
-        return {"n_words": len(sequence), "n_hit": hit, "items": sorted((items | found) - {None}),
+def _pieces(window: int):
+    """A column function that cuts a text's words into pieces, each with the next ``PIECE_WINDOWS`` windows."""
+    kind = pa.list_(pa.struct([("n", pa.int64()), ("words", pa.binary())]))
+
+    @F.arrow_udf("array<struct<n:bigint,words:binary>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        rows = []
+        for text in texts:
+            sequence = words(text.as_py())
+            starts = range(0, max(1, len(sequence) - window + 1), PIECE_WINDOWS) if sequence else ()
+            parts = [sequence[at:at + PIECE_WINDOWS + window - 1] for at in starts]
+            rows.append([{"n": len(part), "words": b" ".join(part)} for part in parts])
+        return pa.array(rows, kind)
+    return cut
+
+
+def _write_automata(items: DataFrame, window: int, folder: str) -> list[str]:
+    """Build the automata of (item, text) rows in tasks, one for each block of about ``BLOCK_WORDS`` words.
+
+    Returns the files written, each with one automaton.
+    """
+    pieces = items.select("item", F.inline(_pieces(window)("text"))).distinct()
+    total = pieces.agg(F.sum("n")).first()[0]
+    if not total:
+        return []
+
+    def build(block: pa.Table) -> pa.Table:
+        same: dict[bytes, bytes] = {}  # one object for each different word
+        sequences = [[same.setdefault(word, word) for word in piece.split()] for piece in block["words"].to_pylist()]
+        automaton = ItemAutomaton(list(zip(block["item"].to_pylist(), sequences)), window)
+        return pa.table({"automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    block = F.pmod(F.xxhash64("item", "words"), F.lit(math.ceil(total / BLOCK_WORDS)))
+    automata = pieces.withColumn("block", block).groupBy("block").applyInArrow(build, "automaton binary")
+    automata.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return [f"{folder}/{name.rsplit('/', 1)[1]}" for name in items.sparkSession.read.parquet(folder).inputFiles()]
+
+
+@lru_cache(maxsize=1)
+def _load(name: str) -> list[ItemAutomaton]:
+    """The automaton in a file sent to the executors; a worker keeps the last one. A file may be empty."""
+    return [pickle.loads(a) for a in pq.ParquetFile(SparkFiles.get(name)).read()["automaton"].to_pylist()]
+
+
+def _scanner(files: list[str], max_run: int, max_share: float):
+    """A column function that matches texts with the automata in ``files``, one after another."""
+    def report(text: str | None, items: set, runs: list[list[int]]) -> dict:
+        n_words, hit = len(words(text)), sum(last - first + 1 for first, last in runs)
+        over = runs if hit > max_share * n_words else [r for r in runs if r[1] - r[0] + 1 > max_run]
+        return {"n_words": n_words, "n_hit": hit, "items": sorted(items - {None}),
                 "runs": [{"first": a, "last": b} for a, b in runs],
                 "kept_text": _without(text, over) if over else None}
 
     @F.arrow_udf(RESULT)
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = None
-        for texts, earlier in batches:
-            kind = kind or pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())),
-                                      ("runs", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
-                                      ("kept_text", pa.string())])
-            rows = []
-            for text, old in zip(texts, earlier):
-                old = old.as_py() or {"items": [], "runs": []}
-                rows.append(scan_one(text.as_py(), set(old["items"]), [[r["first"], r["last"]] for r in old["runs"]]))
-            yield pa.array(rows, kind)
+    def scan(texts: pa.Array) -> pa.Array:
+        matches: list[tuple[set, list]] = [(set(), [])] * len(texts)
+        for name in files:
+            for automaton in _load(name):
+                for at, text in enumerate(texts):
+                    found, runs = automaton.match(words(text.as_py()))
+                    if runs:
+                        matches[at] = matches[at][0] | found, _merged(matches[at][1] + runs)
+        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())),
+                          ("runs", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
+                          ("kept_text", pa.string())])
+        return pa.array([report(text.as_py(), *match) for text, match in zip(texts, matches)], kind)
     return scan.asNondeterministic()  # so that a filter on the result doesn't scan the text again
 
 
@@ -201,20 +237,18 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, text_col: st
     repeated items count once, and words of an item without an id are hit but
     it isn't listed. An existing column named ``into`` is replaced.
 
-    The items go to the executors as automata of at most ``BLOCK_WORDS`` words.
-    A larger benchmark takes several passes, each written to the checkpoint
-    folder, so that a worker never holds more than one automaton.
+    The automata are built in tasks when this is called, each of about
+    ``BLOCK_WORDS`` words, and written under the checkpoint folder. Every
+    executor fetches the files once and keeps them while the application runs.
+    The documents are read once, and a worker holds at most two automata.
     """
     spark = documents.sparkSession
-    checkpoint_dir(spark)
-    found, first = documents.withColumn(into, F.lit(None).cast(RESULT)), True
-    for block in _blocks(benchmark, item_id, item_text):
-        found = found if first else found.checkpoint()
-        first = False
-        automaton = spark.sparkContext.broadcast(ItemAutomaton(block, window))
-        scan = _scanner(automaton, max_run, max_share)
-        found = found.withColumn(into, scan(F.col(text_col), F.col(into)))
-    return found
+    items = benchmark.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text"))
+    files = _write_automata(items, window, scratch_dir(spark, f"benchmark-{uuid.uuid4().hex}"))
+    for file in files:
+        spark.sparkContext.addFile(file)
+    scan = _scanner([file.rsplit("/", 1)[1] for file in files], max_run, max_share)
+    return documents.withColumn(into, scan(F.col(text_col)))
 
 
 def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, text_col: str = "text",

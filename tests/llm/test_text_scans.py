@@ -42,8 +42,9 @@ def test_overlap_and_removal_of_odd_rows(spark, monkeypatch):
     docs = spark.createDataFrame(rows, DOCS)
     items = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, None), (3, "..."), (4, "Tiny item"), (None, "nobody's")],
                                   "item_id long, text string")
-    for block in (100_000, 5):  # one automaton, then one for each item
+    for block, piece in ((100_000, 1_000), (5, 1_000), (5, 1)):  # one automaton, several, and a long item in pieces
         monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
+        monkeypatch.setattr(decontamination, "PIECE_WINDOWS", piece)
         found = {r.doc_id: r.found for r in find_benchmark_text(docs, items, into="found").collect()}
         assert {k: (v.n_words, v.n_hit, v.items) for k, v in found.items()} == {
             1: (len(words(rows[0][1])), 14, [1]), 2: (12, 12, [1]), 3: (0, 0, []), 4: (0, 0, []),
