@@ -556,13 +556,29 @@ def cohort_projection(svc: DataFrame, dme: DataFrame, n: int = 10_000, on_dme: f
                     rnd(ratio(y1 + F.lit(2.0) * later, nn), 2).alias("per_patient_36"))
 
 
-def composite_state_tier(tests: DataFrame, visits: DataFrame, oxygen: DataFrame,
-                         missing: int = 99) -> DataFrame:
-    """Sum of three allowed-spend ranks per test state; low sums are the best markets."""
-    t = tests.select("state", F.col("rank").alias("rank_tests"))
-    v = visits.select("state", F.col("rank").alias("rank_visits"))
-    o = oxygen.select("state", F.col("rank").alias("rank_oxygen"))
-    j = t.join(v, "state", "left").join(o, "state", "left")
+def service_state_ranks(svc_state: DataFrame, tests: Sequence[str] = LUNG_TESTS,
+                        visits: Sequence[str] = OFFICE_VISITS) -> DataFrame:
+    """Each test state's ranks by allowed spend on tests and on visits, from one read of the services.
+
+    A state without visits has a NULL rank there, and so has the group of rows without a state.
+    """
+    kind = F.when(F.col("code").isin(list(tests)), "tests").otherwise("visits")
+    per = (_codes(svc_state, [*tests, *visits]).groupBy("state", kind.alias("kind"))
+           .agg(dsum("services", "avg_allowed").alias("allowed")))
+    ranked = per.withColumn("rank", F.rank().over(
+        Window.partitionBy("kind").orderBy(F.col("allowed").desc_nulls_last())))
+    return ranked.groupBy("state").agg(
+        F.max(F.when(F.col("kind") == "tests", F.col("rank"))).alias("rank_tests"),
+        F.max(F.when((F.col("kind") == "visits") & F.col("state").isNotNull(), F.col("rank"))).alias("rank_visits")
+    ).where("rank_tests is not null")
+
+
+def composite_state_tier(services: DataFrame, oxygen: DataFrame, missing: int = 99) -> DataFrame:
+    """Sum of three allowed-spend ranks per test state; low sums are the best markets.
+
+    ``services`` comes from ``service_state_ranks``, ``oxygen`` from ``dme_state_market``.
+    """
+    j = services.join(oxygen.select("state", F.col("rank").alias("rank_oxygen")), "state", "left")
     r = [F.coalesce(F.col(c), F.lit(missing)).cast("int").alias(c)
          for c in ("rank_tests", "rank_visits", "rank_oxygen")]
     j = j.select("state", *r)

@@ -196,7 +196,6 @@ def copd_market_study(spark: SparkSession, base: str, out: str, run_id: str | No
     dme = read_run(spark, out, "copd_stg_oxygen", run_id)
     layers = copd.market_layers(svc, dme, em_share)
     tests_state = copd.state_market(svc_state)
-    visits_state = copd.visit_complexity(svc_state)
     oxygen_state = copd.dme_state_market(dme)
     total = copd.market_total(layers)
     funnel = copd.diagnosis_funnel(svc, em_share)
@@ -214,7 +213,7 @@ def copd_market_study(spark: SparkSession, base: str, out: str, run_id: str | No
         "copd_state_market": tests_state.drop("_office_share"),
         "copd_provider_access_gap": copd.provider_access_gap(tests_state),
         "copd_market_readiness": copd.market_readiness(tests_state),
-        "copd_visit_complexity": visits_state,
+        "copd_visit_complexity": copd.visit_complexity(svc_state),
         "copd_attributed_visits": copd.attributed_visits(svc, em_share),
         "copd_screening_market_size": copd.screening_market_size(svc),
         "copd_pricing_benchmark": copd.pricing_benchmark(spark, svc),
@@ -236,7 +235,7 @@ def copd_market_study(spark: SparkSession, base: str, out: str, run_id: str | No
         "copd_diagnosis_funnel": funnel,
         "copd_patient_ltv": ltv,
         "copd_cohort_projection": copd.cohort_projection(svc, dme),
-        "copd_composite_state_tier": copd.composite_state_tier(tests_state, visits_state, oxygen_state),
+        "copd_composite_state_tier": copd.composite_state_tier(copd.service_state_ranks(svc_state), oxygen_state),
         "copd_findings": copd.copd_findings(total, funnel, dk, ltv, rural, core),
     }
     return _write_all(spark, out, tables, run_id)

@@ -366,9 +366,7 @@ def cohort_projection(spark: SparkSession, base: str) -> DataFrame:
 
 def composite_state_tier(spark: SparkSession, base: str) -> DataFrame:
     w = _w(spark, base)
-    return copd.composite_state_tier(copd.state_market(w.geo_state),
-                                     copd.visit_complexity(w.geo_state),
-                                     copd.dme_state_market(w.dme))
+    return copd.composite_state_tier(copd.service_state_ranks(w.geo_state), copd.dme_state_market(w.dme))
 
 
 def copd_findings(spark: SparkSession, base: str) -> DataFrame:

@@ -139,3 +139,17 @@ def test_hospital_groups_come_from_the_registry(spark):
                                            (queries.combined_market, 2), (queries.relationship_audit, 5)])
 def test_each_table_is_scanned_once(spark, data_root, report, scans):
     assert len(scan_columns(report(spark, os.path.join(data_root, "sf0.001")))) == scans
+
+
+def test_state_tiers_add_three_ranks(spark):
+    services = spark.createDataFrame([
+        ("CA", "94010", 10.0, 50.0), ("CA", "94060", 10.0, 10.0), ("NY", "94010", 12.0, 50.0), ("TX", "94010", 1.0, 5.0),
+        (None, "94010", 1.0, 1.0), ("CA", "99213", 1.0, 80.0), ("NY", "99213", 1.0, 80.0), ("FL", "99214", 1.0, 90.0),
+        (None, "99214", 1.0, 10.0), ("TX", "95810", 99.0, 99.0)],
+        "state string, code string, services double, avg_allowed double")
+    oxygen = spark.createDataFrame([("NY", 1), ("TX", 20), (None, 3)], "state string, rank int")
+    ranks = copd.service_state_ranks(services)
+    # Tests: CA and NY tie at 600. Visits: FL leads but has no tests, and CA and NY tie behind it.
+    # Rows without a state match nothing.
+    assert {tuple(r) for r in copd.composite_state_tier(ranks, oxygen).collect()} == {
+        ("CA", 1, 2, 99, 102, 3), ("NY", 1, 2, 1, 4, 1), ("TX", 3, 99, 20, 122, 3), (None, 4, 99, 99, 202, 3)}
